@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+# The column types used by the warehouse tables.
+_TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType(), "double": DoubleType()}
 
 # Default maximum string width (characters) of warehouse string columns.
 DEFAULT_WIDTH = 256
@@ -35,19 +38,25 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def fields(self) -> list[tuple[str, str]]:
+        """(column, type) pairs from ``ddl``, a comma-separated list of 'name type'."""
+        pairs = [part.split() for part in self.ddl.split(",")]
+        return [(name, type_name) for name, type_name in pairs]
+
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return StructType([StructField(name, _TYPES[t], True) for name, t in self.fields])
 
     @property
     def columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        return [name for name, _ in self.fields]
 
     def width(self, column: str) -> int:
         return self.widths.get(column, DEFAULT_WIDTH)
 
     def string_columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields if f.dataType.simpleString() == "string"]
+        return [name for name, t in self.fields if t == "string"]
 
 
 BUSINESSES = TableSpec(
