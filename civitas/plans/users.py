@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civitas.functions.dates import parse_date_text
 from civitas.functions.numbers import safe_ratio
+from civitas.operators.graph import connected_components, pagerank
 from civitas.operators.dedup import distinct_by_key
 from civitas.operators.topk import top_k
 from civitas.schemas import COMPLIMENT_COLUMNS
@@ -135,3 +136,36 @@ SELECT u.user_id, CAST(COALESCE(d.friends_listed, 0) AS BIGINT) AS friends_liste
        CAST(COALESCE(d.mutual_friends, 0) AS BIGINT) AS mutual_friends
 FROM u LEFT JOIN d USING (user_id)
 """
+
+
+def known_friend_edges(records: DataFrame) -> DataFrame:
+    """(src, dst) for each distinct listed friend that is itself a user, self-references excluded."""
+    users = unique_users(records).select(F.col("user_id").alias("dst"))
+    return friend_edges(records).select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst")).join(users, "dst")
+
+
+def friend_components(records: DataFrame) -> DataFrame:
+    """Friendship communities: each user's connected component (its smallest user_id) and its size.
+
+    Friendships are undirected; one side listing the other suffices.
+    """
+    vertices = unique_users(records).select(F.col("user_id").alias("id"))
+    comps = connected_components(vertices, known_friend_edges(records))
+    return comps.select(
+        F.col("id").alias("user_id"), F.col("component").alias("component_id"), F.col("size").cast("long").alias("component_size")
+    )
+
+
+def friend_influence_rank(records: DataFrame) -> DataFrame:
+    """PageRank of users over the directed friend graph (u -> f when u lists f)."""
+    vertices = unique_users(records).select(F.col("user_id").alias("id"))
+    scores = pagerank(vertices, known_friend_edges(records))
+    return scores.select(F.col("id").alias("user_id"), "score")
+
+
+def run_friend_components(spark: SparkSession, root: str) -> DataFrame:
+    return friend_components(_users(spark, root))
+
+
+def run_friend_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    return friend_influence_rank(_users(spark, root))
