@@ -1,0 +1 @@
+"""Structured Streaming jobs over review deliveries as they land."""
