@@ -187,6 +187,41 @@ def run_sql(spark: SparkSession, statement: str, views: dict[str, DataFrame], ar
     return spark.sql(statement, args=args)
 
 
+def load_review_slice(spark: SparkSession, deliveries: DataFrame, run_date: dt.date, reviews_path: str) -> DataFrame:
+    """Append the reviews that landed on ``run_date`` to the reviews table at ``reviews_path``.
+
+    Only that day's rows are read (a landed_at range the Parquet scan can
+    prune on). The slice is written as the table's ``landed_on=<date>``
+    partition, so running the same day again replaces its slice instead of
+    appending it twice. Returns the slice as written, in the nine columns.
+    """
+    from civitas.plans.reviews import landed_on
+
+    part = f"{reviews_path}/landed_on={run_date.isoformat()}"
+    load(shape_reviews(landed_on(deliveries, run_date)), REVIEWS).write.mode("overwrite").parquet(part)
+    return spark.read.parquet(part)
+
+
+def read_reviews_table(spark: SparkSession, reviews_path: str) -> DataFrame:
+    """All slices of a reviews table written by :func:`load_review_slice`."""
+    return spark.read.parquet(reviews_path).select(*REVIEWS.columns)
+
+
+def load_tax_climate_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """The tax-rank CSV: its header line skipped, the seven fields assigned by position.
+
+    A missing field or a non-integer rank fails the read; a NULL state fails
+    the load when the table is written.
+    """
+    return load(read_csv(spark, path, TAX_CLIMATE.schema, sep=sep), TAX_CLIMATE)
+
+
+def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV with a header under ``path`` and read it back with the same schema."""
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
 # ---- runners over a folder of source tables -------------------------------------------------
 
 def _load_one(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
@@ -210,6 +245,16 @@ def run_load_demographics(spark: SparkSession, root: str) -> DataFrame:
     return _load_one(spark, root, DEMOGRAPHICS)
 
 
+def run_load_review_slice(spark: SparkSession, root: str, run_date: dt.date = dt.date(2021, 6, 30)) -> DataFrame:
+    deliveries = tables.read_table(spark, root, tables.REVIEW_RECORDS)
+    return load_review_slice(spark, deliveries, run_date, f"{fresh_dir(spark, 'reviews')}/reviews")
+
+
+def run_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    texts = tables.read_table(spark, root, tables.REVIEW_RECORDS).select("review_id", "text")
+    return csv_round_trip(texts, fresh_dir(spark, "csv_round_trip"))
+
+
 def run_enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
     shaped = read_sources(spark, root)
     specs = (BUSINESSES, USERS, REVIEWS, DEMOGRAPHICS, TAX_CLIMATE)
@@ -317,3 +362,10 @@ SELECT total_population, female_population, "count", foreign_born, state_code, a
        male_population, median_age, number_of_veterans, state
 FROM city_demographics
 """
+
+LOAD_REVIEW_SLICE_SQL = """
+SELECT review_id, user_id, business_id, CAST(stars AS DOUBLE) AS stars, date, text, useful, funny, cool
+FROM review_records WHERE CAST(landed_at AS DATE) = DATE '2021-06-30'
+"""
+
+CSV_ROUND_TRIP_SQL = "SELECT review_id, text FROM review_records"
