@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civitas.functions.dates import calendar_date, parse_date_text
 from civitas.functions.text import is_blank, trim_ws, words
 from civitas.operators.dedup import distinct_by_key, latest_deliveries
+from civitas.operators.similarity import similar_set_pairs
 from civitas.operators.topk import top_k_per_group
 from civitas.schemas import REVIEWS
 from civitas.sources import tables
@@ -401,3 +402,20 @@ SELECT stars, CAST(rank AS INTEGER) AS rank, word, occurrences FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY stars ORDER BY occurrences DESC, word) AS rank FROM n
 ) WHERE rank <= 20
 """
+
+
+def approx_near_duplicate_reviews(
+    deliveries: DataFrame, min_words: int = 30, threshold: float = 0.8, bands: int = 20, rows: int = 8
+) -> DataFrame:
+    """Pairs of current reviews with at least ``min_words`` distinct words whose word sets have
+    Jaccard index >= ``threshold``, found with banded MinHash and verified exactly."""
+    r = current_reviews(deliveries, "text").select("review_id", F.array_distinct(words("text")).alias("ws"))
+    r = r.where(F.size("ws") >= min_words)
+    pairs = similar_set_pairs(r, "review_id", "ws", threshold, bands, rows)
+    return pairs.select(
+        F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), F.col("similarity").cast("double")
+    )
+
+
+def run_approx_near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return approx_near_duplicate_reviews(_reviews(spark, root))
