@@ -87,12 +87,26 @@ def _fold(table: SnapshotTable, key: str, batch: DataFrame, epoch: int) -> None:
     table.write(epoch, delta)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, query_builder, checkpoint: str, state_partitions: int | None) -> None:
+    """Process everything landed so far, then stop; a later call resumes from the checkpoint.
+
+    The number of state partitions is fixed when a checkpoint is created, so
+    it is set explicitly for the query's start rather than inherited.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
 
 
-def daily_counts(spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def daily_counts(
+    spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = 1, state_partitions: int | None = None
+) -> DataFrame:
     """Keep per-review-date counts and mean stars of current reviews up to date as deliveries land.
 
     Late deliveries update the day they belong to, a repeated delivery never
@@ -102,8 +116,10 @@ def daily_counts(spark: SparkSession, landing_path: str, work_dir: str, max_file
     table = SnapshotTable(spark, f"{work_dir}/daily")
     changes = version_changes(delivery_stream(spark, landing_path, max_files_per_trigger)).where(F.col("day").isNotNull())
     _run(
+        spark,
         changes.writeStream.foreachBatch(lambda batch, epoch: _fold(table, "day", batch, epoch)),
         f"{work_dir}/checkpoint",
+        state_partitions,
     )
     rows = table.read()
     if rows is None:
@@ -115,13 +131,17 @@ def daily_counts(spark: SparkSession, landing_path: str, work_dir: str, max_file
     )
 
 
-def business_upsert(spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def business_upsert(
+    spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = 1, state_partitions: int | None = None
+) -> DataFrame:
     """Maintain one row per business seen: current reviews, their mean stars, and the latest arrival."""
     table = SnapshotTable(spark, f"{work_dir}/businesses")
     changes = version_changes(delivery_stream(spark, landing_path, max_files_per_trigger))
     _run(
+        spark,
         changes.writeStream.foreachBatch(lambda batch, epoch: _fold(table, "business_id", batch, epoch)),
         f"{work_dir}/checkpoint",
+        state_partitions,
     )
     rows = table.read()
     if rows is None:
@@ -149,6 +169,7 @@ def on_time_counts(
     allowed_lateness_days: int = 2,
     max_files_per_trigger: int = 1,
     disorder_days: int = 2,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Per review date: distinct reviews delivered in time, and deliveries that came too late.
 
@@ -172,7 +193,7 @@ def on_time_counts(
             per_day = previous.unionByName(per_day).groupBy("review_date").agg(F.sum("late_deliveries").alias("late_deliveries"))
         late_table.write(epoch, per_day)
 
-    _run(flagged.writeStream.foreachBatch(keep_late), f"{work_dir}/checkpoint_late")
+    _run(spark, flagged.writeStream.foreachBatch(keep_late), f"{work_dir}/checkpoint_late", state_partitions)
 
     on_time_table = SnapshotTable(spark, f"{work_dir}/on_time_by_day")
     delay = f"{1 + allowed_lateness_days + disorder_days} days"
@@ -190,7 +211,7 @@ def on_time_counts(
             per_day = previous.unionByName(per_day).groupBy("review_date").agg(F.sum("on_time_reviews").alias("on_time_reviews"))
         on_time_table.write(epoch, per_day)
 
-    _run(first_seen.writeStream.foreachBatch(count_on_time), f"{work_dir}/checkpoint_on_time")
+    _run(spark, first_seen.writeStream.foreachBatch(count_on_time), f"{work_dir}/checkpoint_on_time", state_partitions)
 
     empty = "review_date date, on_time_reviews bigint, late_deliveries bigint"
     on_time = on_time_table.read()
