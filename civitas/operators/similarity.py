@@ -17,9 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
+def _seeded_hash(seed: int):
+    # A one-argument function: ``transform`` passes the element index to a second argument.
+    return lambda w: F.xxhash64(F.lit(seed), w)
+
+
 def minhash_signature(words: F.Column, count: int) -> F.Column:
-    """``count`` MinHash values of a non-empty array of strings."""
-    return F.array(*[F.array_min(F.transform(words, lambda w, i=i: F.xxhash64(F.lit(i), w))) for i in range(count)])
+    """``count`` MinHash values of a non-empty array of strings, hash function i seeded by i."""
+    return F.array(*[F.array_min(F.transform(words, _seeded_hash(i))) for i in range(count)])
 
 
 def similar_set_pairs(
