@@ -64,17 +64,17 @@ def business_closure(
     evaluation = feats.where(is_eval)
     train = feats.where(~is_eval & F.col("label").isNotNull())
     if train.limit(MIN_TRAINING_ROWS).count() >= MIN_TRAINING_ROWS:
-        model: PipelineModel = closure_pipeline().fit(train)
-        model.write().overwrite().save(model_path)
-        scored = model.transform(evaluation)
+        closure_pipeline().fit(train).write().overwrite().save(model_path)
+        # Score with the saved model, as a later scoring job would; it carries no training summary.
+        scored = PipelineModel.load(model_path).transform(evaluation)
     else:
         fold = F.pmod(F.xxhash64("business_id"), F.lit(folds))
         evaluation = evaluation.withColumn("fold", fold)
         parts = []
         for k in range(folds):
-            model = closure_pipeline().fit(evaluation.where((F.col("fold") != k) & F.col("label").isNotNull()))
-            model.write().overwrite().save(f"{model_path}/fold={k}")
-            parts.append(model.transform(evaluation.where(F.col("fold") == k)))
+            fold_path = f"{model_path}/fold={k}"
+            closure_pipeline().fit(evaluation.where((F.col("fold") != k) & F.col("label").isNotNull())).write().overwrite().save(fold_path)
+            parts.append(PipelineModel.load(fold_path).transform(evaluation.where(F.col("fold") == k)))
         scored = parts[0]
         for p in parts[1:]:
             scored = scored.unionByName(p)

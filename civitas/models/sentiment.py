@@ -42,8 +42,9 @@ def review_sentiment(
     train = r.where(F.col("ts") < F.lit(start)).select(
         F.coalesce("text", F.lit("")).alias("text"), (F.col("stars") >= 4).cast("double").alias("label")
     )
-    model: PipelineModel = sentiment_pipeline().fit(train)
-    model.write().overwrite().save(model_path)
+    sentiment_pipeline().fit(train).write().overwrite().save(model_path)
+    # Score with the saved model, as a later scoring job would; it carries no training summary.
+    model = PipelineModel.load(model_path)
     scored = model.transform(
         r.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))).select(
             "review_id", F.coalesce("text", F.lit("")).alias("text")
