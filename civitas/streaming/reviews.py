@@ -2,56 +2,25 @@
 
 Deliveries are read as a stream of Parquet files from a landing folder.
 Replacement of earlier versions (the latest ``landed_at`` wins, exact repeats
-count once) is kept in Spark's fault-tolerant state store, keyed by review_id:
-for each review whose current version changes, the stateful step emits a
-retraction of the old version and an insertion of the new one. Those deltas
-are then folded, per micro-batch, into small result tables (one row per day
-or per business) written as idempotent snapshots. Restarting a job with the
-same work folder resumes from its checkpoint without losing or double
-counting rows.
+count once) is kept in Spark's fault-tolerant state store by a native
+streaming aggregation keyed by review_id: it holds the few deliveries of each
+review, each tagged with the timestamp of the micro-batch that brought it. In
+every micro-batch the reviews it touched are emitted; the version current
+before the batch is the latest delivery from earlier batches, so a retraction
+of that version and an insertion of the new one are derived with array
+expressions. Those deltas are then folded into small result tables (one row
+per day or per business) written as idempotent snapshots. Restarting a job
+with the same work folder resumes from its checkpoint without losing or
+double counting rows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from civitas.functions.dates import calendar_date
 from civitas.streaming.snapshots import SnapshotTable
 
-# Ship this module's code with the stateful function, so executors need not import the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Per review: the current version's landing time (microseconds), day (days since epoch),
-# stars and business.
-_STATE_DDL = "landed_us long, day int, stars int, business_id string"
-# One change of a day's or business's totals.
-_DELTA_DDL = "day int, business_id string, d_reviews long, d_stars long, landed_us long"
-
-
-def _replace_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["landed_us"].idxmax()]
-    newest = int(rows["landed_us"].max())
-    old = state.get if state.exists else None
-    out = []
-    if old is None or int(best["landed_us"]) > old[0]:
-        if old is not None:
-            out.append((old[1], old[3], -1, -int(old[2]), None))
-        day = None if pd.isna(best["day"]) else int(best["day"])
-        stars = int(best["stars"])
-        out.append((day, best["business_id"], 1, stars, newest))
-        state.update((int(best["landed_us"]), day, stars, best["business_id"]))
-    else:
-        # An older or repeated delivery: only the business's latest arrival may move.
-        out.append((None, old[3], 0, 0, newest))
-    yield pd.DataFrame(out, columns=["day", "business_id", "d_reviews", "d_stars", "landed_us"])
-
 
 def delivery_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Review deliveries landing as Parquet files under ``landing_path``, oldest files first."""
@@ -59,21 +28,58 @@ def delivery_stream(spark: SparkSession, landing_path: str, max_files_per_trigge
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path)
 
 
-def version_changes(deliveries: DataFrame) -> DataFrame:
-    """Retractions and insertions of current review versions, from a stream of deliveries."""
-    keyed = deliveries.select(
-        "review_id",
-        "business_id",
-        "stars",
+def review_versions(deliveries: DataFrame) -> DataFrame:
+    """Per review_id, all its deliveries so far, each tagged with the batch that brought it.
+
+    Run in update mode, so each micro-batch emits only the reviews it touched.
+    A review has only a few deliveries, so the list stays small.
+    """
+    delivery = F.struct(
         F.unix_micros(F.col("landed_at").cast("timestamp")).alias("landed_us"),
         F.unix_date(calendar_date("date")).alias("day"),
+        F.col("stars").cast("long").alias("stars"),
+        F.col("business_id"),
+        F.current_timestamp().alias("batch_ts"),
     )
-    return keyed.groupBy("review_id").applyInPandasWithState(
-        _replace_versions, _DELTA_DDL, _STATE_DDL, "append", "NoTimeout"
-    )
+    return deliveries.select("review_id", delivery.alias("d")).groupBy("review_id").agg(F.collect_list("d").alias("ds"))
+
 
+def version_changes(touched: DataFrame) -> DataFrame:
+    """Deltas (day, business_id, d_reviews, d_stars, landed_us) of the reviews touched by one micro-batch.
 
-def _fold(table: SnapshotTable, key: str, batch: DataFrame, epoch: int) -> None:
+    The current version before the batch is the latest delivery from earlier
+    batches; if the batch brought a later one, the old version is retracted
+    and the new one inserted. Every touched review also reports its latest
+    landing time, which only ever moves a business's last arrival forward.
+    """
+    def version(d):
+        return F.struct(d["landed_us"].alias("landed_us"), d["day"].alias("day"), d["stars"].alias("stars"), d["business_id"].alias("business_id"))
+
+    this_batch = F.array_max(F.transform("ds", lambda d: d["batch_ts"]))
+    before = F.filter("ds", lambda d: d["batch_ts"] < this_batch)
+    v = touched.select(
+        F.array_max(F.transform("ds", version)).alias("new"),
+        F.array_max(F.transform(before, version)).alias("old"),
+    )
+    changed = F.col("old").isNull() | (F.col("new.landed_us") > F.col("old.landed_us"))
+    retract = F.when(changed & F.col("old").isNotNull(), F.array(F.struct(
+        F.col("old.day").alias("day"), F.col("old.business_id").alias("business_id"),
+        F.lit(-1).cast("long").alias("d_reviews"), (-F.col("old.stars")).alias("d_stars"),
+        F.lit(None).cast("long").alias("landed_us"),
+    ))).otherwise(F.array())
+    insert = F.array(F.struct(
+        F.col("new.day").alias("day"), F.col("new.business_id").alias("business_id"),
+        F.when(changed, 1).otherwise(0).cast("long").alias("d_reviews"),
+        F.when(changed, F.col("new.stars")).otherwise(0).cast("long").alias("d_stars"),
+        F.col("new.landed_us").alias("landed_us"),
+    ))
+    return v.select(F.inline(F.concat(retract, insert)))
+
+
+def _fold(table: SnapshotTable, key: str, touched: DataFrame, epoch: int) -> None:
+    batch = version_changes(touched)
+    if key == "day":
+        batch = batch.where(F.col("day").isNotNull())
     delta = batch.groupBy(key).agg(
         F.sum("d_reviews").alias("reviews"), F.sum("d_stars").alias("stars_sum"), F.max("landed_us").alias("landed_us")
     )
@@ -114,10 +120,10 @@ def daily_counts(
     Returns the table after every landed file has been processed.
     """
     table = SnapshotTable(spark, f"{work_dir}/daily")
-    changes = version_changes(delivery_stream(spark, landing_path, max_files_per_trigger)).where(F.col("day").isNotNull())
+    versions = review_versions(delivery_stream(spark, landing_path, max_files_per_trigger))
     _run(
         spark,
-        changes.writeStream.foreachBatch(lambda batch, epoch: _fold(table, "day", batch, epoch)),
+        versions.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: _fold(table, "day", batch, epoch)),
         f"{work_dir}/checkpoint",
         state_partitions,
     )
@@ -136,10 +142,10 @@ def business_upsert(
 ) -> DataFrame:
     """Maintain one row per business seen: current reviews, their mean stars, and the latest arrival."""
     table = SnapshotTable(spark, f"{work_dir}/businesses")
-    changes = version_changes(delivery_stream(spark, landing_path, max_files_per_trigger))
+    versions = review_versions(delivery_stream(spark, landing_path, max_files_per_trigger))
     _run(
         spark,
-        changes.writeStream.foreachBatch(lambda batch, epoch: _fold(table, "business_id", batch, epoch)),
+        versions.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: _fold(table, "business_id", batch, epoch)),
         f"{work_dir}/checkpoint",
         state_partitions,
     )
