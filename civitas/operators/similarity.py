@@ -5,7 +5,8 @@
 2. Each distinct set gets ``bands * rows`` MinHash values, computed with the
    built-in ``xxhash64`` seeded by the hash number; ``rows`` values form a band,
    and two sets become candidates when any band matches exactly. For Jaccard
-   similarity s the chance of becoming a candidate is 1 - (1 - s**rows)**bands.
+   similarity s the chance of becoming a candidate is 1 - (1 - s**rows)**bands:
+   with 10 bands of 8 it is 0.996 at s = 0.9 and 0.00004 at s = 0.2.
 3. Candidate pairs are checked with the exact Jaccard index, and only pairs at
    or above the threshold are expanded back to member ids.
 
@@ -32,7 +33,7 @@ def similar_set_pairs(
     id_col: str,
     set_col: str,
     threshold: float,
-    bands: int = 20,
+    bands: int = 10,
     rows: int = 8,
 ) -> DataFrame:
     """(id_a, id_b, similarity) for members whose sets have Jaccard index >= ``threshold``, id_a < id_b.

@@ -405,7 +405,7 @@ SELECT stars, CAST(rank AS INTEGER) AS rank, word, occurrences FROM (
 
 
 def approx_near_duplicate_reviews(
-    deliveries: DataFrame, min_words: int = 30, threshold: float = 0.8, bands: int = 20, rows: int = 8
+    deliveries: DataFrame, min_words: int = 30, threshold: float = 0.8, bands: int = 10, rows: int = 8
 ) -> DataFrame:
     """Pairs of current reviews with at least ``min_words`` distinct words whose word sets have
     Jaccard index >= ``threshold``, found with banded MinHash and verified exactly."""
