@@ -84,22 +84,17 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values occurring in two or more rows: the number of rows and of distinct full rows.
 
     Keys are counted first (only the key column is shuffled); full rows are
-    compared only for the repeated keys.
+    grouped only for the repeated keys, and both counts come from that grouping.
     """
     repeated = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") >= 2)
+        .select(key)
     )
-    versions = (
-        df.join(repeated.select(key), key, "left_semi")
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("distinct_versions"))
-    )
-    out = repeated.join(versions, key)
+    versions = df.join(repeated, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    out = versions.groupBy(key).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
     return out.select(
         F.lit(table_name).alias("table_name"),
         F.col(key).cast("string").alias("key_value"),

@@ -10,13 +10,16 @@
 3. Candidate pairs are checked with the exact Jaccard index, and only pairs at
    or above the threshold are expanded back to member ids.
 
-Everything is DataFrame expressions and joins; nothing is collected.
+Everything is DataFrame expressions and joins; nothing is collected. The keyed
+sets are checkpointed once, so the input is read and tokenised a single time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from civitas.session import ensure_checkpoint_dir
+
 
 def _seeded_hash(seed: int):
     # A one-argument function: ``transform`` passes the element index to a second argument.
@@ -40,10 +43,16 @@ def similar_set_pairs(
 
     ``members`` holds one row per id with its set (an array of distinct strings).
     """
-    keyed = members.select(
-        F.col(id_col).alias("id"),
-        F.array_sort(F.array_distinct(F.col(set_col))).alias("ws"),
-    ).withColumn("set_key", F.sha2(F.to_json("ws"), 256))
+    ensure_checkpoint_dir(members.sparkSession)
+    # Materialised once: the signature, verification and expansion steps all read it.
+    keyed = (
+        members.select(
+            F.col(id_col).alias("id"),
+            F.array_sort(F.array_distinct(F.col(set_col))).alias("ws"),
+        )
+        .withColumn("set_key", F.sha2(F.to_json("ws"), 256))
+        .checkpoint()
+    )
     sets = keyed.dropDuplicates(["set_key"]).select("set_key", "ws")
 
     signature = sets.select("set_key", minhash_signature(F.col("ws"), bands * rows).alias("mh"))

@@ -168,19 +168,25 @@ def review_word_counts(deliveries: DataFrame, k: int = 20) -> DataFrame:
 
 
 def duplicate_review_texts(deliveries: DataFrame) -> DataFrame:
-    """Trimmed texts carried by two or more current reviews, with their ids and distinct users."""
+    """Trimmed texts carried by two or more current reviews, with their ids and distinct users.
+
+    One grouping by text after the latest-delivery step; each group keeps
+    (review_id, user_id) pairs, from which the sorted ids and the distinct
+    users of shared texts are read.
+    """
     r = current_reviews(deliveries, "user_id", "text").withColumn("text", trim_ws("text")).where(F.col("text") != "")
-    # Cheap first pass: only texts whose hash repeats can be shared, so the full
-    # texts and id lists are shuffled for those alone.
-    hashed = r.withColumn("_h", F.sha2("text", 256))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    grouped = candidates.groupBy("text").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.array_sort(F.collect_list("review_id")).alias("review_ids"),
-        F.count_distinct("user_id").alias("users"),
+    grouped = r.groupBy("text").agg(
+        F.count(F.lit(1)).alias("reviews"), F.collect_list(F.struct("review_id", "user_id")).alias("_m")
+    )
+    shared = grouped.where(F.col("reviews") >= 2)
+    return shared.select(
+        "text",
+        "reviews",
+        F.array_sort(F.transform("_m", lambda m: m["review_id"])).alias("review_ids"),
+        F.size(F.array_distinct(F.filter(F.transform("_m", lambda m: m["user_id"]), lambda u: u.isNotNull())))
+        .cast("long")
+        .alias("users"),
     )
-    return grouped.where(F.col("reviews") >= 2)
 
 
 def late_arrivals(deliveries: DataFrame, max_lag_days: int = 7) -> DataFrame:

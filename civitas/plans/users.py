@@ -50,9 +50,12 @@ def compliment_totals(records: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "user_id", "name", "total_compliments")
 
 
-def friend_edges(records: DataFrame) -> DataFrame:
-    """(user_id, friend_id): each user's distinct non-null listed friends other than itself."""
-    u = unique_users(records, "friends")
+def friend_edges(records: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """(user_id, friend_id): each user's distinct non-null listed friends other than itself.
+
+    ``users`` may pass the already deduplicated (user_id, friends) rows.
+    """
+    u = users if users is not None else unique_users(records, "friends")
     return u.select("user_id", F.explode(F.array_distinct("friends")).alias("friend_id")).where(
         F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id"))
     )
@@ -60,8 +63,9 @@ def friend_edges(records: DataFrame) -> DataFrame:
 
 def friend_degree(records: DataFrame) -> DataFrame:
     """Per user: friends listed, listed friends that exist as users, and friendships listed from both sides."""
-    users = unique_users(records).select("user_id")
-    edges = friend_edges(records)
+    with_friends = unique_users(records, "friends")
+    users = with_friends.select("user_id")
+    edges = friend_edges(records, with_friends)
     known = users.withColumnRenamed("user_id", "friend_id").withColumn("_known", F.lit(1))
     reverse = edges.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"), F.lit(1).alias("_mutual"))
     flagged = edges.join(known, "friend_id", "left").join(reverse, ["user_id", "friend_id"], "left")
@@ -140,8 +144,10 @@ FROM u LEFT JOIN d USING (user_id)
 
 def known_friend_edges(records: DataFrame) -> DataFrame:
     """(src, dst) for each distinct listed friend that is itself a user, self-references excluded."""
-    users = unique_users(records).select(F.col("user_id").alias("dst"))
-    return friend_edges(records).select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst")).join(users, "dst")
+    with_friends = unique_users(records, "friends")
+    users = with_friends.select(F.col("user_id").alias("dst"))
+    edges = friend_edges(records, with_friends)
+    return edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst")).join(users, "dst")
 
 
 def friend_components(records: DataFrame) -> DataFrame:
