@@ -220,6 +220,23 @@ def ratings_by_city_size(records: DataFrame, demographics: DataFrame) -> DataFra
     )
 
 
+def hours_by_category(records: DataFrame, day: str = "Saturday", time: str = "22:30") -> DataFrame:
+    """Per category: businesses, those listing hours, their mean weekly opening hours, and the
+    share of them open at ``day`` ``time`` (late on a weekend by default)."""
+    hh, mm = (int(p) for p in time.split(":"))
+    cats = business_categories(records, "hours")
+    spans = [span_minutes(s) for s in _day_spans(F.col("hours"))]
+    weekly = F.aggregate(F.array(*spans), F.lit(0.0), lambda acc, m: acc + F.coalesce(m.cast("double"), F.lit(0.0))) / F.lit(60.0)
+    late = is_open_at(open_close_minutes(F.col("hours").getField(day)), hh * 60 + mm)
+    listed = F.col("hours").isNotNull()
+    return cats.groupBy("category").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.count_if(listed).alias("with_hours"),
+        F.avg(F.when(listed, weekly)).alias("avg_weekly_hours"),
+        safe_ratio(F.count_if(listed & late), F.count_if(listed)).alias("late_share"),
+    )
+
+
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return tables.read_table(spark, root, name)
 
@@ -240,6 +257,10 @@ def run_businesses_open_at(spark: SparkSession, root: str, day: str = "Saturday"
     return businesses_open_at(_read(spark, root, tables.BUSINESS_RECORDS), day, time)
 
 
+def run_hours_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return hours_by_category(_read(spark, root, tables.BUSINESS_RECORDS))
+
+
 def run_tax_climate_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return tax_climate_outcomes(
         _read(spark, root, tables.BUSINESS_RECORDS),
@@ -388,3 +409,26 @@ SELECT CASE WHEN population >= 1000000 THEN '1m_plus' WHEN population >= 250000
        AVG(review_count) AS avg_review_count
 FROM j GROUP BY 1
 """
+
+HOURS_BY_CATEGORY_SQL = f"""
+WITH b AS ({_UNIQUE_BUSINESSES}), c AS ({_CATEGORIES}),
+d AS (
+  SELECT business_id, hours IS NOT NULL AS listed, {_SPAN.format(h="hours.Saturday")} AS sat,
+         [{", ".join(_SPAN.format(h=f"hours.{d}") for d in WEEKDAYS)}] AS spans
+  FROM b
+),
+w AS (
+  SELECT business_id, listed,
+         COALESCE(list_sum([CASE WHEN s IS NULL THEN 0 WHEN s.c > s.o THEN s.c - s.o ELSE s.c - s.o + 1440 END
+                            FOR s IN spans]), 0) / 60.0 AS weekly,
+         COALESCE(CASE WHEN sat IS NULL THEN FALSE
+                       WHEN sat.c > sat.o THEN sat.o <= 1350 AND 1350 < sat.c
+                       WHEN sat.c < sat.o THEN 1350 >= sat.o OR 1350 < sat.c
+                       ELSE TRUE END, FALSE) AS late
+  FROM d
+)
+SELECT c.category, CAST(COUNT(*) AS BIGINT) AS businesses, CAST(COUNT(*) FILTER (WHERE listed) AS BIGINT) AS with_hours,
+       AVG(CASE WHEN listed THEN weekly END) AS avg_weekly_hours,
+       CAST(COUNT(*) FILTER (WHERE listed AND late) AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE listed), 0) AS late_share
+FROM c JOIN w USING (business_id) GROUP BY c.category
+"""

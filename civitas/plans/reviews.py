@@ -253,6 +253,21 @@ def landed_on(deliveries: DataFrame, run_date: dt.date) -> DataFrame:
     return deliveries.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
 
 
+def review_vote_leaders_by_state(deliveries: DataFrame, business_records: DataFrame, k: int = 3) -> DataFrame:
+    """Per raw business state, the ``k`` current reviews with the most useful votes (ties by review_id).
+
+    Ranking happens within hash buckets of review_id first, so a state holding
+    most reviews is never sorted whole in one task.
+    """
+    r = current_reviews(deliveries, "business_id", "useful", "stars")
+    states = _business_states(business_records).where(F.col("state").isNotNull())
+    joined = r.join(states, "business_id")
+    ranked = top_k_per_group(
+        joined, ["state"], [F.desc_nulls_last("useful"), F.asc("review_id")], k, spread_by="review_id"
+    )
+    return ranked.select("state", F.col("rank").cast("int").alias("rank"), "review_id", "business_id", "useful", "stars")
+
+
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, tables.REVIEW_RECORDS)
 
@@ -423,5 +438,18 @@ def approx_near_duplicate_reviews(
     )
 
 
+def run_review_vote_leaders_by_state(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return review_vote_leaders_by_state(_reviews(spark, root), _businesses(spark, root), k)
+
+
 def run_approx_near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return approx_near_duplicate_reviews(_reviews(spark, root))
+
+REVIEW_VOTE_LEADERS_BY_STATE_SQL = f"""
+WITH cur AS ({_CURRENT}), b AS ({_UNIQUE_BUSINESSES}),
+j AS (SELECT b.state, cur.review_id, cur.business_id, cur.useful, cur.stars FROM cur JOIN b USING (business_id)
+      WHERE b.state IS NOT NULL)
+SELECT state, CAST(rank AS INTEGER) AS rank, review_id, business_id, useful, stars FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY state ORDER BY useful DESC NULLS LAST, review_id) AS rank FROM j
+) WHERE rank <= 3
+"""
