@@ -21,3 +21,8 @@ def parse_date_text(col: Column | str) -> Column:
 def calendar_date(col: Column | str) -> Column:
     """The calendar date of a date text (see :func:`parse_date_text`)."""
     return F.to_date(parse_date_text(col))
+
+
+def local_timestamp(value) -> Column:
+    """A date or datetime as a ``timestamp_ntz`` literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00").cast("timestamp_ntz")

@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civitas.functions.dates import parse_date_text
+from civitas.functions.dates import local_timestamp, parse_date_text
 from civitas.functions.text import WORD_PATTERN
 from civitas.plans.reviews import current_reviews
 from civitas.session import fresh_dir
@@ -39,14 +39,14 @@ def review_sentiment(
     and return p_positive for every current review dated in [cutoff, score_until)."""
     r = current_reviews(deliveries, "text", "stars", "date").withColumn("ts", parse_date_text("date"))
     start, end = dt.datetime.combine(cutoff, dt.time()), dt.datetime.combine(score_until, dt.time())
-    train = r.where(F.col("ts") < F.lit(start)).select(
+    train = r.where(F.col("ts") < local_timestamp(start)).select(
         F.coalesce("text", F.lit("")).alias("text"), (F.col("stars") >= 4).cast("double").alias("label")
     )
     sentiment_pipeline().fit(train).write().overwrite().save(model_path)
     # Score with the saved model, as a later scoring job would; it carries no training summary.
     model = PipelineModel.load(model_path)
     scored = model.transform(
-        r.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))).select(
+        r.where((F.col("ts") >= local_timestamp(start)) & (F.col("ts") < local_timestamp(end))).select(
             "review_id", F.coalesce("text", F.lit("")).alias("text")
         )
     )

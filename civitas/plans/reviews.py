@@ -17,7 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civitas.functions.dates import calendar_date, parse_date_text
+from civitas.functions.dates import calendar_date, local_timestamp, parse_date_text
 from civitas.functions.text import is_blank, trim_ws, words
 from civitas.operators.dedup import distinct_by_key, latest_deliveries
 from civitas.operators.similarity import similar_set_pairs
@@ -250,7 +250,7 @@ def landed_on(deliveries: DataFrame, run_date: dt.date) -> DataFrame:
     """Deliveries that landed on ``run_date``, as a range on landed_at that reaches the Parquet scan."""
     start = dt.datetime.combine(run_date, dt.time())
     end = start + dt.timedelta(days=1)
-    return deliveries.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
+    return deliveries.where((F.col("landed_at") >= local_timestamp(start)) & (F.col("landed_at") < local_timestamp(end)))
 
 
 def review_vote_leaders_by_state(deliveries: DataFrame, business_records: DataFrame, k: int = 3) -> DataFrame:
