@@ -17,7 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civitas.functions.dates import calendar_date, local_timestamp, parse_date_text
+from civitas.functions.dates import calendar_date, local_timestamp
 from civitas.functions.text import is_blank, trim_ws, words
 from civitas.operators.dedup import distinct_by_key, latest_deliveries
 from civitas.operators.similarity import similar_set_pairs

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
 
 from civitas.plans.users import friend_components, friend_degree, friend_influence_rank
 from civitas.sources import tables

@@ -2,9 +2,7 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from civitas.models.businesses import business_closure, business_popularity
 from civitas.models.sentiment import review_sentiment
