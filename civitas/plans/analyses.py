@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civitas.functions.dates import parse_date_text
 from civitas.functions.numbers import round_half_even, safe_ratio
+from civitas.operators.reshape import flatten_structs
 from civitas.operators.topk import top_k
 from civitas.schemas import USERS
 from civitas.sources import tables
@@ -112,6 +113,11 @@ def preview_head(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return df.orderBy(F.asc_nulls_last(key)).limit(n)
 
 
+def run_flatten_business_records(spark: SparkSession, root: str) -> DataFrame:
+    """Business records with every nested object flattened into dot-named columns."""
+    return flatten_structs(tables.read_table(spark, root, tables.BUSINESS_RECORDS))
+
+
 def _businesses(spark: SparkSession, root: str) -> DataFrame:
     return shape_businesses(tables.read_table(spark, root, tables.BUSINESS_RECORDS))
 

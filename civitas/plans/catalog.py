@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitas.schemas import TableSpec
+from civitas.plans.summaries import run_state_summary
+from civitas.schemas import STATE_SUMMARY, TableSpec
+from civitas.session import fresh_dir
 
 
 def create_table(spark: SparkSession, spec: TableSpec, location: str | None = None) -> None:
@@ -29,3 +31,11 @@ def insert_select(df: DataFrame, spec: TableSpec) -> None:
     if missing:
         raise ValueError(f"{spec.name}: query lacks columns {missing}")
     df.select(*[df[c].cast(t).alias(c) for c, t in spec.fields]).write.insertInto(spec.name)
+
+
+def run_publish_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Recreate the state_summary catalog table in the shared folder and insert the summary by name."""
+    drop_table(spark, STATE_SUMMARY.name)
+    create_table(spark, STATE_SUMMARY, location=fresh_dir(spark, "catalog"))
+    insert_select(run_state_summary(spark, root), STATE_SUMMARY)
+    return spark.table(STATE_SUMMARY.name)
