@@ -8,18 +8,21 @@ review, each tagged with the timestamp of the micro-batch that brought it. In
 every micro-batch the reviews it touched are emitted; the version current
 before the batch is the latest delivery from earlier batches, so a retraction
 of that version and an insertion of the new one are derived with array
-expressions. Those deltas are then folded into small result tables (one row
-per day or per business) written as idempotent snapshots. Restarting a job
+expressions. Those deltas are aggregated per micro-batch and stored as
+idempotent per-batch delta files of the result tables (one row per day or per
+business), merged when read (see ``DeltaTable``). Restarting a job
 with the same work folder resumes from its checkpoint without losing or
 double counting rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civitas.functions.dates import calendar_date
-from civitas.streaming.snapshots import SnapshotTable
+from civitas.streaming.snapshots import DeltaTable
 
 
 def delivery_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -76,20 +79,22 @@ def version_changes(touched: DataFrame) -> DataFrame:
     return v.select(F.inline(F.concat(retract, insert)))
 
 
-def _fold(table: SnapshotTable, key: str, touched: DataFrame, epoch: int) -> None:
+def _merge_totals(key: str) -> Callable[[DataFrame], DataFrame]:
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(
+            F.sum("reviews").alias("reviews"), F.sum("stars_sum").alias("stars_sum"), F.max("landed_us").alias("landed_us")
+        )
+
+    return merge
+
+
+def _fold(table: DeltaTable, key: str, touched: DataFrame, epoch: int) -> None:
     batch = version_changes(touched)
     if key == "day":
         batch = batch.where(F.col("day").isNotNull())
     delta = batch.groupBy(key).agg(
         F.sum("d_reviews").alias("reviews"), F.sum("d_stars").alias("stars_sum"), F.max("landed_us").alias("landed_us")
     )
-    previous = table.read(before=epoch)
-    if previous is not None:
-        delta = (
-            previous.unionByName(delta)
-            .groupBy(key)
-            .agg(F.sum("reviews").alias("reviews"), F.sum("stars_sum").alias("stars_sum"), F.max("landed_us").alias("landed_us"))
-        )
     table.write(epoch, delta)
 
 
@@ -119,7 +124,7 @@ def daily_counts(
     counts twice and a re-delivery replaces its earlier version's stars.
     Returns the table after every landed file has been processed.
     """
-    table = SnapshotTable(spark, f"{work_dir}/daily")
+    table = DeltaTable(spark, f"{work_dir}/daily", _merge_totals("day"))
     versions = review_versions(delivery_stream(spark, landing_path, max_files_per_trigger))
     _run(
         spark,
@@ -141,7 +146,7 @@ def business_upsert(
     spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = 1, state_partitions: int | None = None
 ) -> DataFrame:
     """Maintain one row per business seen: current reviews, their mean stars, and the latest arrival."""
-    table = SnapshotTable(spark, f"{work_dir}/businesses")
+    table = DeltaTable(spark, f"{work_dir}/businesses", _merge_totals("business_id"))
     versions = review_versions(delivery_stream(spark, landing_path, max_files_per_trigger))
     _run(
         spark,
@@ -187,21 +192,23 @@ def on_time_counts(
     land slightly out of order) has passed; the day is then closed.
     """
     flagged = _on_time_flag(delivery_stream(spark, landing_path, max_files_per_trigger), allowed_lateness_days)
-    late_table = SnapshotTable(spark, f"{work_dir}/late_by_day")
+    late_table = DeltaTable(
+        spark, f"{work_dir}/late_by_day",
+        lambda rows: rows.groupBy("review_date").agg(F.sum("late_deliveries").alias("late_deliveries")),
+    )
     late_rows = f"{work_dir}/late"
 
     def keep_late(batch: DataFrame, epoch: int) -> None:
         late = batch.where(~F.col("on_time"))
         late.select("review_id", "landed_at", "review_date").write.mode("overwrite").parquet(f"{late_rows}/epoch={epoch}")
-        per_day = late.groupBy("review_date").agg(F.count(F.lit(1)).alias("late_deliveries"))
-        previous = late_table.read(before=epoch)
-        if previous is not None:
-            per_day = previous.unionByName(per_day).groupBy("review_date").agg(F.sum("late_deliveries").alias("late_deliveries"))
-        late_table.write(epoch, per_day)
+        late_table.write(epoch, late.groupBy("review_date").agg(F.count(F.lit(1)).alias("late_deliveries")))
 
     _run(spark, flagged.writeStream.foreachBatch(keep_late), f"{work_dir}/checkpoint_late", state_partitions)
 
-    on_time_table = SnapshotTable(spark, f"{work_dir}/on_time_by_day")
+    on_time_table = DeltaTable(
+        spark, f"{work_dir}/on_time_by_day",
+        lambda rows: rows.groupBy("review_date").agg(F.sum("on_time_reviews").alias("on_time_reviews")),
+    )
     delay = f"{1 + allowed_lateness_days + disorder_days} days"
     first_seen = (
         flagged.where(F.col("on_time"))
@@ -211,11 +218,7 @@ def on_time_counts(
     )
 
     def count_on_time(batch: DataFrame, epoch: int) -> None:
-        per_day = batch.groupBy("review_date").agg(F.count(F.lit(1)).alias("on_time_reviews"))
-        previous = on_time_table.read(before=epoch)
-        if previous is not None:
-            per_day = previous.unionByName(per_day).groupBy("review_date").agg(F.sum("on_time_reviews").alias("on_time_reviews"))
-        on_time_table.write(epoch, per_day)
+        on_time_table.write(epoch, batch.groupBy("review_date").agg(F.count(F.lit(1)).alias("on_time_reviews")))
 
     _run(spark, first_seen.writeStream.foreachBatch(count_on_time), f"{work_dir}/checkpoint_on_time", state_partitions)
 

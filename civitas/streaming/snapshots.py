@@ -1,14 +1,17 @@
-"""Small result tables maintained by streaming jobs, one snapshot per micro-batch.
-
-``foreachBatch`` may run a micro-batch again after a failure. Each batch
-therefore writes a full snapshot under ``epoch=<id>``, computed from the
-latest snapshot committed by an earlier epoch plus the batch; rerunning an
-epoch overwrites its own snapshot with the same rows. A snapshot counts once
-its epoch is recorded in the commit log, so readers never see a partial one.
+"""Result tables maintained by streaming jobs as per-batch deltas.
+
+``foreachBatch`` may run a micro-batch again after a failure, so each batch
+writes only its own aggregated changes under ``epoch=<id>`` (overwriting that
+folder on a rerun) and then records the epoch in a commit log. Readers merge
+the committed deltas with the table's merge rule (sums and maxima), so a
+batch costs work in proportion to its own size, not to the table's. Every
+``compact_every`` epochs the deltas so far are merged into a base snapshot,
+which bounds the work of later reads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -16,31 +19,43 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 @dataclass
-class SnapshotTable:
+class DeltaTable:
     spark: SparkSession
     path: str
+    merge: Callable[[DataFrame], DataFrame]
+    compact_every: int = 50
 
-    def _commits(self) -> DataFrame | None:
+    def _log(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema("epoch long").json(f"{self.path}/_commits")
+            return self.spark.read.schema("epoch long").json(f"{self.path}/{name}")
         except AnalysisException:
-            # No epoch has been committed yet.
-            return None
-
-    def latest_epoch(self, before: int | None = None) -> int | None:
-        commits = self._commits()
-        if commits is None:
+            # Nothing has been committed yet.
             return None
-        if before is not None:
-            commits = commits.where(F.col("epoch") < before)
-        return commits.agg(F.max("epoch")).first()[0]
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        epoch = self.latest_epoch(before)
-        if epoch is None:
+    def _epochs(self, name: str) -> list[int]:
+        log = self._log(name)
+        return [] if log is None else sorted({r.epoch for r in log.collect()})
+
+    def _mark(self, name: str, epoch: int) -> None:
+        self.spark.createDataFrame([(epoch,)], "epoch long").coalesce(1).write.mode("append").json(f"{self.path}/{name}")
+
+    def write(self, epoch: int, delta: DataFrame) -> None:
+        delta.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+        self._mark("_commits", epoch)
+        if epoch > 0 and epoch % self.compact_every == 0:
+            self.merge(self._merged()).write.mode("overwrite").parquet(f"{self.path}/base={epoch}")
+            self._mark("_bases", epoch)
+
+    def _merged(self) -> DataFrame | None:
+        bases = self._epochs("_bases")
+        base = bases[-1] if bases else -1
+        parts = [f"{self.path}/epoch={e}" for e in self._epochs("_commits") if e > base]
+        if base >= 0:
+            parts.append(f"{self.path}/base={base}")
+        if not parts:
             return None
-        return self.spark.read.parquet(f"{self.path}/epoch={epoch}")
+        return self.spark.read.parquet(*parts)
 
-    def write(self, epoch: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
-        self.spark.createDataFrame([(epoch,)], "epoch long").coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+    def read(self) -> DataFrame | None:
+        rows = self._merged()
+        return None if rows is None else self.merge(rows)

@@ -72,3 +72,15 @@ def test_on_time_counts_equal_batch_and_keep_late_rows(spark, tmp_path):
     assert _same(got, expected)
     late_rows = spark.read.parquet(f"{work}/late").count()
     assert late_rows == flagged.where(~F.col("on_time")).count()
+
+
+def test_delta_table_compacts_and_replays_idempotently(spark, tmp_path):
+    from civitas.streaming.snapshots import DeltaTable
+
+    merge = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = DeltaTable(spark, str(tmp_path / "t"), merge, compact_every=2)
+    for epoch in range(5):
+        table.write(epoch, spark.createDataFrame([("a", 1), (f"e{epoch}", epoch)], "k string, n long"))
+    table.write(3, spark.createDataFrame([("a", 1), ("e3", 3)], "k string, n long"))  # a replayed epoch
+    got = {r.k: r.n for r in table.read().collect()}
+    assert got == {"a": 5, "e0": 0, "e1": 1, "e2": 2, "e3": 3, "e4": 4}
