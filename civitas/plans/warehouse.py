@@ -35,7 +35,6 @@ from civitas.sources.loaders import shape_businesses, shape_demographics, shape_
 
 log = logging.getLogger(__name__)
 
-SUMMARY_TABLES = (STATE_SUMMARY, CITY_SUMMARY)
 
 
 @dataclass
