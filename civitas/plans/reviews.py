@@ -268,6 +268,33 @@ def review_vote_leaders_by_state(deliveries: DataFrame, business_records: DataFr
     return ranked.select("state", F.col("rank").cast("int").alias("rank"), "review_id", "business_id", "useful", "stars")
 
 
+def business_rating_drift(deliveries: DataFrame, business_records: DataFrame, window_days: int = 730) -> DataFrame:
+    """Per business: stated stars beside the mean stars of its current reviews dated within
+    ``window_days`` before the latest review date in the data, and the difference (drift).
+
+    Reviews are aggregated per business before the join, so the hot business is one row.
+    """
+    r = current_reviews(deliveries, "business_id", "date", "stars").withColumn("day", calendar_date("date"))
+    latest = r.agg(F.max("day")).first()[0]
+    if latest is None:
+        recent = r.where(F.lit(False))
+    else:
+        start = latest - dt.timedelta(days=window_days)
+        recent = r.where((F.col("day") > F.lit(start)) & (F.col("day") <= F.lit(latest)))
+    per_business = recent.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("recent_reviews"), F.avg("stars").alias("recent_mean_stars")
+    )
+    b = distinct_by_key(business_records.select("business_id", "stars"), "business_id")
+    out = b.join(per_business, "business_id", "left")
+    return out.select(
+        "business_id",
+        F.col("stars").alias("stated_stars"),
+        F.coalesce(F.col("recent_reviews"), F.lit(0)).cast("long").alias("recent_reviews"),
+        "recent_mean_stars",
+        (F.col("recent_mean_stars") - F.col("stars")).alias("drift"),
+    )
+
+
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, tables.REVIEW_RECORDS)
 
@@ -442,6 +469,10 @@ def run_review_vote_leaders_by_state(spark: SparkSession, root: str, k: int = 3)
     return review_vote_leaders_by_state(_reviews(spark, root), _businesses(spark, root), k)
 
 
+def run_business_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    return business_rating_drift(_reviews(spark, root), _businesses(spark, root))
+
+
 def run_approx_near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return approx_near_duplicate_reviews(_reviews(spark, root))
 
@@ -453,3 +484,14 @@ SELECT state, CAST(rank AS INTEGER) AS rank, review_id, business_id, useful, sta
   SELECT *, ROW_NUMBER() OVER (PARTITION BY state ORDER BY useful DESC NULLS LAST, review_id) AS rank FROM j
 ) WHERE rank <= 3
 """
+
+BUSINESS_RATING_DRIFT_SQL = f"""
+WITH cur AS (SELECT *, {_DAY.format(c="date")} AS day FROM ({_CURRENT})),
+last AS (SELECT MAX(day) AS latest FROM cur),
+r AS (SELECT business_id, COUNT(*) AS n, AVG(stars) AS m FROM cur, last
+      WHERE day > latest - INTERVAL 730 DAY AND day <= latest GROUP BY business_id),
+b AS ({_UNIQUE_BUSINESSES})
+SELECT b.business_id, b.stars AS stated_stars, CAST(COALESCE(r.n, 0) AS BIGINT) AS recent_reviews,
+       r.m AS recent_mean_stars, r.m - b.stars AS drift
+FROM b LEFT JOIN r USING (business_id)
+"""
