@@ -171,6 +171,23 @@ def judge_documents(documents: DataFrame, rules: LineRules = LineRules(), cleane
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(judge, schema)
 
 
+def clean_documents(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """The kept rows of ``documents`` with all their columns, failing lines taken out of ``text``."""
+    columns = documents.columns
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases = _phrases()
+        for batch in batches:
+            for group in text_groups(batch.column("text")):
+                figures, failures = _judge(group, rules, phrases)
+                kept = pa.array(figures["kept"])
+                own = batch.slice(group.first, len(group))
+                text = pa.array(_without(group, failures), pa.string())
+                yield pa.RecordBatch.from_arrays([text if c == "text" else own.column(c) for c in columns], columns).filter(kept)
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """The verdict on every document below ``root``."""
     return judge_documents(read_table(spark, root, "documents"))
