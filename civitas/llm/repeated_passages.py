@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from civitas.llm.staging import staged
-from civitas.llm.texts import BASE, TextGroup, _INVERSE, _byte_values, mix, powers, text_groups
+from civitas.llm.texts import BASE, TextGroup, _INVERSE, _byte_values, mix, powers, span_hashes, text_groups
 from civitas.sources.tables import read_table
 
 PASSAGE = 50
@@ -98,47 +99,46 @@ def anchors(group: TextGroup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return hashes[place], np.searchsorted(group.bounds, first, "right") - 1, first, np.flatnonzero(last) - first + 1
 
 
-def _ask(hashes: np.ndarray, docs: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """What a task knows of its anchors: those in two documents, by document, and the rest, by part.
+def _ask(hashes: np.ndarray, texts: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """What a task knows of its anchors: those in two texts, by text, and a question about each other one, by part.
 
-    Each anchor is asked about once, whatever number of documents has it.
+    Each anchor is named once in its part, whatever number of texts has it, so no part gets all
+    places of a common one. Those known to be shared are named for others' sake, without a text.
     """
-    order = np.lexsort((docs, hashes))
-    hashes, docs = hashes[order], docs[order]
+    order = np.lexsort((texts, hashes))
+    hashes, texts = hashes[order], texts[order]
     new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1])
-    hashes, docs = hashes[new], docs[new]
+    new[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
+    hashes, texts = hashes[new], texts[new]
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
     n = np.diff(np.append(first, len(hashes)))
     shared = np.repeat(n > 1, n)
-    yield from _by_key("doc", docs[shared], hashes[shared], None)
-    # An anchor that this task knows to be shared still tells others so; no answer is needed.
-    part = (hashes[first] % np.uint64(parts)).astype(np.int64)
-    yield from _by_key("part", part, hashes[first], np.where(n > 1, -1, docs[first]), n > 1)
+    known = texts[shared]
+    yield _packed(known, -1 - known % parts, hashes[shared], known)
+    asked = np.where(n > 1, 0, texts[first])
+    order = np.argsort(asked)
+    part = (hashes[first][order] % np.uint64(parts)).astype(np.int64)
+    yield _packed(part, part, hashes[first][order], asked[order])
 
 
-def _by_key(kind: str, keys: np.ndarray, hashes: np.ndarray, docs: np.ndarray | None, answered: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """A row for each key with its hashes, shortened to 32 bits, and their documents."""
-    if not len(keys):
-        return
+def _packed(keys: np.ndarray, groups: np.ndarray, hashes: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
+    """A row for each key with its group and, in their given order, its hashes, shortened to 32 bits, and texts."""
     order = np.argsort(keys, kind="stable")
     keys, short = keys[order], (hashes[order] >> np.uint64(32)).astype(np.uint32)
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)) if len(keys) else np.empty(0, np.int64)
     ends = np.append(starts[1:], len(keys))
     pack = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
-    none = pa.nulls(len(starts), pa.binary())
-    columns = [pa.array(np.full(len(starts), kind == "doc")), pa.array(keys[starts]), pack(short), none if docs is None else pack(docs[order]), none if answered is None else pack(answered[order])]
-    yield pa.RecordBatch.from_arrays(columns, ["known", "key", "hashes", "docs", "answered"])
+    return pa.RecordBatch.from_arrays([pa.array(groups[order][starts]), pack(short), pack(texts[order])], ["part", "hashes", "texts"])
 
 
 def _anchor_rows(parts: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            kinds = batch.column("kind").to_numpy()
             for group in text_groups(batch.column("text")):
                 hashes, row, _, _ = anchors(group)
-                held.append((hashes, ids[group.first + row]))
+                held.append((hashes, kinds[group.first + row]))
                 size += len(hashes)
                 if size > ANCHORS_AT_ONCE:
                     yield from _ask(*(np.concatenate(x) for x in zip(*held)), parts)
@@ -150,45 +150,50 @@ def _anchor_rows(parts: int):
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Of the anchors that tasks asked about in one part, those that two of them have, by document."""
+    """The shared anchors of each text: those named by two tasks, or what one task knew already."""
     join = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
-    hashes, docs, answered = join("hashes", np.uint32), join("docs", np.int64), join("answered", bool)
-    order = np.argsort(hashes, kind="stable")
-    hashes, docs, answered = hashes[order], docs[order], answered[order]
-    same = hashes[1:] == hashes[:-1]
-    shared = (np.concatenate([[False], same]) | np.concatenate([same, [False]])) & ~answered
-    batches = list(_by_key("doc", docs[shared], hashes[shared].astype(np.uint64) << np.uint64(32), None))
-    found = pa.Table.from_batches(batches) if batches else pa.table({"key": pa.array([], pa.int64()), "hashes": pa.array([], pa.binary())})
-    return found.select(["key", "hashes"]).rename_columns(["doc_id", "hashes"])
+    hashes, texts = join("hashes", np.uint32), join("texts", np.int64)
+    if table["part"][0].as_py() >= 0:
+        order = np.argsort(hashes, kind="stable")
+        hashes, texts = hashes[order], texts[order]
+        same = hashes[1:] == hashes[:-1]
+        answered = (np.concatenate([[False], same]) | np.concatenate([same, [False]])) & (texts != 0)
+        hashes, texts = hashes[answered], texts[answered]
+    rows = _packed(texts, texts, hashes.astype(np.uint64) << np.uint64(32), texts)
+    return pa.table({"kind": rows["part"], "hashes": rows["hashes"]})
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The contexts of anchors that other documents have, too: where they stand, and their bytes."""
+    """Where the contexts of shared anchors stand and, once for each batch and context, their anchor and bytes."""
     for batch in batches:
-        known, keys, ids = batch.column("hashes"), batch.column("row").to_numpy(), batch.column("doc_id").to_numpy()
+        known, kinds, ids = batch.column("hashes"), batch.column("kind").to_numpy(), batch.column("doc_id").to_numpy()
+        seen = np.empty(0, np.uint64)
         for group in text_groups(batch.column("text")):
             hashes, row, first, n = anchors(group)
             short = (hashes >> np.uint64(32)) | (row.astype(np.uint64) << np.uint64(32))
             shared = [np.frombuffer(b"".join(known[group.first + i].as_py()), np.uint32).astype(np.uint64) | np.uint64(i << 32) for i in range(len(group))]
             chosen = np.isin(short, np.concatenate(shared))
             hashes, row, first, n = hashes[chosen], row[chosen], first[chosen], n[chosen]
-            data = group.data.tobytes()
-            texts = pa.array([data[a : a + w + PASSAGE - 1] for a, w in zip(first.tolist(), n.tolist())], pa.binary())
+            content = span_hashes(group.data, first, first + n + PASSAGE - 1, False)
+            once = np.unique(content, return_index=True)[1]
+            once = once[~np.isin(content[once], seen)]
+            seen = np.concatenate([seen, content[once]])
+            data, texts = group.data.tobytes(), np.full(len(first), None, object)
+            texts[once] = [data[a : a + w + PASSAGE - 1] for a, w in zip(first[once].tolist(), n[once].tolist())]
             at = group.first + row
-            columns = [pa.array(keys[at]), pa.array(ids[at]), pa.array(first - group.bounds[row]), pa.array(n), pa.array(hashes.view(np.int64)), texts]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "start", "n", "anchor", "context"])
+            columns = [pa.array(kinds[at]), pa.array(ids[at]), pa.array((first - group.bounds[row]).astype(np.int32)), pa.array(content.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["kind", "doc_id", "start", "content", "anchor", "context"])
 
 
 def _earlier(table: pa.Table) -> pa.Table:
-    """For each context of a part, which of its passages, as bits, stand in a document before its own first one."""
-    table = table.combine_chunks()
-    context = table["context"].chunk(0).cast(pa.large_binary()) if len(table) else pa.array([], pa.large_binary())
-    _, offsets, data = context.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[context.offset : context.offset + len(context) + 1]
-    data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-    lengths = np.diff(bounds)
+    """The passages of each context of a part, as bits: all of them, and those that a document before its first one has."""
+    content, once = np.unique(table["content"].to_numpy(), return_index=True)
+    contexts = table["context"].combine_chunks().cast(pa.large_binary())
+    lengths = pc.binary_length(contexts).to_numpy()[once]
+    docs = table["first"].to_numpy()[once]
+    data = np.frombuffer(b"".join(contexts.take(pa.array(once)).to_pylist()), np.uint8)
     owner = np.repeat(np.arange(len(lengths)), lengths)
-    place = np.arange(len(data)) - np.repeat(bounds[:-1] - bounds[0], lengths)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     order = suffix_array(data.astype(np.int64) + 1)
     order = order[place[order] <= lengths[owner[order]] - PASSAGE]
     passages = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)
@@ -196,22 +201,23 @@ def _earlier(table: pa.Table) -> pa.Table:
     for a in range(1, len(order), 100_000):
         own = order[a - 1 : a + 100_000]
         new[a : a + 100_000] = (passages[own[1:]] != passages[own[:-1]]).any(axis=1)
-    docs = table["first"].to_numpy()
     starts = np.flatnonzero(new)
     earliest = np.repeat(np.minimum.reduceat(docs[owner[order]], starts), np.diff(np.append(starts, len(order))))
     early = order[earliest < docs[owner[order]]]
     bits = np.zeros(len(lengths), np.int64)
     np.bitwise_or.at(bits, owner[early], np.int64(1) << place[early])
-    return pa.table({"content": table["content"], "first": table["first"], "bits": pa.array(bits)})
+    return pa.table({"content": content, "first": docs, "every": (np.int64(1) << (lengths - PASSAGE + 1)) - 1, "early": bits})
 
 
-def _removed(data: np.ndarray, found: list[dict] | None) -> np.ndarray:
-    """Which bytes of a text lie in a repeated passage."""
+def _removed(data: np.ndarray, found: list[dict] | None, copy: bool) -> np.ndarray:
+    """Which bytes of a text lie in a repeated passage; in a copy of an earlier text, all that lie in a passage."""
+    if copy:
+        return np.full(len(data), len(data) >= PASSAGE)
     change = np.zeros(len(data) + 1, np.int64)
     if found:
-        starts, n, bits = (np.array([f[name] for f in found], np.int64) for name in ("start", "n", "bits"))
+        starts, bits = (np.array([f[name] for f in found], np.int64) for name in ("start", "bits"))
         for i in range(PASSAGE - RUN + 1):
-            at = starts[(i < n) & ((bits >> i) & 1 == 1)] + i
+            at = starts[(bits >> i) & 1 == 1] + i
             np.add.at(change, at, 1)
             np.add.at(change, at + PASSAGE, -1)
     return np.cumsum(change[:-1]) > 0
@@ -221,31 +227,36 @@ def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The figures of each text, and its bytes outside of repeated passages."""
     for batch in batches:
         rows = []
-        for text, found in zip(batch.column("text"), batch.column("_found")):
+        for text, found, copy in zip(*(batch.column(c) for c in ("text", "_found", "_copy"))):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-            removed = _removed(data, found.as_py())
+            removed = _removed(data, found.as_py(), copy.as_py())
             rows.append((len(data), int(removed.sum()), int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum()), data[~removed].tobytes()))
         columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 4, (*[pa.int64()] * 3, pa.binary()))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def _with_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with a column ``_found``: the contexts in each text that hold repeated passages."""
+    """``documents`` with the contexts that hold repeated passages, ``_found``, and ``_copy``, true if an earlier text is equal."""
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = documents.select(doc_id.alias("doc_id"), text.alias("text"))
-    asked = staged(texts.mapInArrow(_anchor_rows(parts), "known boolean, key long, hashes binary, docs binary, answered binary"), "anchors")
-    answers = asked.where("not known").groupBy("key").applyInArrow(_answer, "doc_id long, hashes binary")
-    shared = asked.where("known").select(F.col("key").alias("doc_id"), "hashes").unionAll(answers).groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
-    found = texts.withColumn("row", F.xxhash64("doc_id", "text")).join(shared, "doc_id").mapInArrow(_contexts, "row long, doc_id long, start long, n long, anchor long, context binary")
-    found = staged(found.withColumn("content", F.xxhash64("context")), "contexts")
-    distinct = found.groupBy("content").agg(F.min("doc_id").alias("first"), F.first("anchor").alias("anchor"), F.first("context").alias("context"))
-    earlier = distinct.withColumn("part", F.pmod("anchor", F.lit(parts))).groupBy("part").applyInArrow(_earlier, "content long, first long, bits long")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # Equal texts are one text, that of their first document. No text has the number 0.
+    kind = F.xxhash64(text).bitwiseOR(F.lit(1))
+    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), kind.alias("kind"))
+    firsts = staged(texts.groupBy("kind").agg(F.min("doc_id").alias("doc_id")), "texts")
+    asked = texts.mapInArrow(_anchor_rows(parts), "part long, hashes binary, texts binary")
+    shared = asked.groupBy("part").applyInArrow(_answer, "kind long, hashes binary").groupBy("kind").agg(F.collect_list("hashes").alias("hashes"))
+    found = texts.join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts, "kind long, doc_id long, start int, content long, anchor long, context binary")
+    found = staged(found, "contexts")
+    least = found.groupBy("content").agg(F.min("doc_id").alias("first"))
+    contexts = found.where("context is not null").select("content", "anchor", "context").join(least, "content")
+    earlier = contexts.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(_earlier, "content long, first long, every long, early long")
     # A later document repeats all passages of a context; its first document only those that others had before.
-    bits = F.when(F.col("doc_id") > F.col("first"), F.lit(-1)).otherwise(F.col("bits"))
-    repeated = found.select("row", "doc_id", "start", "n", "content").join(earlier, "content").withColumn("bits", bits).where("bits != 0")
-    by_row = repeated.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "n", "bits")).alias("_found"))
-    return documents.withColumn("_row", F.xxhash64(doc_id, text)).join(by_row, "_row", "left").drop("_row")
+    bits = F.when(F.col("doc_id") > F.col("first"), F.col("every")).otherwise(F.col("early"))
+    repeated = found.select("kind", "doc_id", "start", "content").join(earlier, "content").select("kind", "start", bits.alias("bits")).where("bits != 0")
+    by_text = repeated.groupBy("kind").agg(F.collect_list(F.struct("start", "bits")).alias("_found"))
+    known = firsts.join(by_text, "kind", "left").select(F.col("kind").alias("_kind"), F.col("doc_id").alias("_first"), "_found")
+    joined = documents.withColumn("_kind", kind).join(known, "_kind")
+    return joined.withColumn("_copy", F.coalesce(F.col("doc_id").cast("long") > F.col("_first"), F.lit(False))).drop("_kind", "_first")
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -270,11 +281,10 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, found in zip(batch.column("text"), batch.column("_found")):
-                text, found = text.as_py(), found.as_py()
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                texts.append(data[~_removed(data, found)].tobytes().decode(errors="ignore") if found else text)
-            kept = pa.array([bool(text and text.strip()) for text in texts], pa.bool_())
+            for text, found, copy in zip(*(batch.column(c) for c in ("text", "_found", "_copy"))):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                texts.append(data[~_removed(data, found.as_py(), copy.as_py())].tobytes().decode(errors="ignore"))
+            kept = pa.array([bool(text.strip()) for text in texts], pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], columns).filter(kept)
 
     return _with_repeats(documents).mapInArrow(cut, documents.schema)

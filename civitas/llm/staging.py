@@ -13,5 +13,5 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     Later jobs then start from files that survive lost executors, and joins know the size.
     """
     path = fresh_dir(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
