@@ -18,7 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from civitas.llm.staging import staged
 from civitas.llm.texts import BASE, TextGroup, _INVERSE, _byte_values, mix, powers, span_hashes, text_groups
@@ -72,12 +73,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return result
 
 
-def anchors(group: TextGroup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of each text: hash, row, first passage with this anchor, and number of such passages."""
+def anchors(group: TextGroup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of each text: hash, row, place, first passage with this anchor, and number of such passages."""
     none = np.empty(0, np.int64)
     n = len(group.data) - PASSAGE + 1
     if n <= 0:
-        return none.view(np.uint64), none, none, none
+        return none.view(np.uint64), none, none, none, none
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values(False)[group.data] * powers(BASE, len(group.data)))])
     hashes = mix((sums[RUN:] - sums[:-RUN]) * powers(_INVERSE, len(sums) - RUN))
     # Half of the hash, and the place: the smallest one tells where the anchor is.
@@ -96,7 +97,22 @@ def anchors(group: TextGroup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     last[:-1] &= (least[1:] != least[:-1]) | ~inside[1:]
     first = np.flatnonzero(new)
     place = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return hashes[place], np.searchsorted(group.bounds, first, "right") - 1, first, np.flatnonzero(last) - first + 1
+    return hashes[place], np.searchsorted(group.bounds, first, "right") - 1, place, first, np.flatnonzero(last) - first + 1
+
+
+def _sides(group: TextGroup, row: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each anchor with bytes before it and with bytes after it, 0 where the text has too few.
+
+    A passage holds an anchor and as many bytes on one side of it, so a repeated one repeats one of these.
+    """
+    more = (PASSAGE - RUN) // 2
+    sides = []
+    for start, end in ((place - more, place + RUN), (place, place + RUN + more)):
+        inside = (start >= group.bounds[row]) & (end <= group.bounds[row + 1])
+        hashes = np.zeros(len(place), np.uint64)
+        hashes[inside] = span_hashes(group.data, start[inside], end[inside], False) | np.uint64(1 << 32)
+        sides.append(hashes)
+    return sides[0], sides[1]
 
 
 def _ask(hashes: np.ndarray, texts: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
@@ -137,9 +153,10 @@ def _anchor_rows(parts: int):
         for batch in batches:
             kinds = batch.column("kind").to_numpy()
             for group in text_groups(batch.column("text")):
-                hashes, row, _, _ = anchors(group)
-                held.append((hashes, kinds[group.first + row]))
-                size += len(hashes)
+                _, row, place, _, _ = anchors(group)
+                hashes, row = np.concatenate(_sides(group, row, place)), np.concatenate([row, row])
+                held.append((hashes[hashes > 0], kinds[group.first + row[hashes > 0]]))
+                size += len(row)
                 if size > ANCHORS_AT_ONCE:
                     yield from _ask(*(np.concatenate(x) for x in zip(*held)), parts)
                     held, size = [], 0
@@ -168,11 +185,12 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         known, kinds, ids = batch.column("hashes"), batch.column("kind").to_numpy(), batch.column("doc_id").to_numpy()
         seen = np.empty(0, np.uint64)
-        for group in text_groups(batch.column("text")):
-            hashes, row, first, n = anchors(group)
-            short = (hashes >> np.uint64(32)) | (row.astype(np.uint64) << np.uint64(32))
+        for group in text_groups(pa.array(_texts(batch), pa.binary())):
+            hashes, row, place, first, n = anchors(group)
             shared = [np.frombuffer(b"".join(known[group.first + i].as_py()), np.uint32).astype(np.uint64) | np.uint64(i << 32) for i in range(len(group))]
-            chosen = np.isin(short, np.concatenate(shared))
+            shared, own = np.concatenate(shared), row.astype(np.uint64) << np.uint64(32)
+            before, after = (np.isin((side >> np.uint64(32)) | own, shared) for side in _sides(group, row, place))
+            chosen = before | after
             hashes, row, first, n = hashes[chosen], row[chosen], first[chosen], n[chosen]
             content = span_hashes(group.data, first, first + n + PASSAGE - 1, False)
             once = np.unique(content, return_index=True)[1]
@@ -209,6 +227,25 @@ def _earlier(table: pa.Table) -> pa.Table:
     return pa.table({"content": content, "first": docs, "every": (np.int64(1) << (lengths - PASSAGE + 1)) - 1, "early": bits})
 
 
+def _compressed(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``text`` as compressed bytes, to be shuffled."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            packed = pa.array([packer.compress((text.as_py() or "").encode()) for text in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([packed if c == "text" else batch.column(c) for c in names], names)
+
+    names = rows.columns
+    return rows.mapInArrow(compress, T.StructType([T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in rows.schema]))
+
+
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    """The texts of a batch that :func:`_compressed` made."""
+    packer = zstandard.ZstdDecompressor()
+    return [packer.decompress(text.as_py()) for text in batch.column("text")]
+
+
 def _removed(data: np.ndarray, found: list[dict] | None, copy: bool) -> np.ndarray:
     """Which bytes of a text lie in a repeated passage; in a copy of an earlier text, all that lie in a passage."""
     if copy:
@@ -227,8 +264,8 @@ def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The figures of each text, and its bytes outside of repeated passages."""
     for batch in batches:
         rows = []
-        for text, found, copy in zip(*(batch.column(c) for c in ("text", "_found", "_copy"))):
-            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+        for text, found, copy in zip(_texts(batch), batch.column("_found"), batch.column("_copy")):
+            data = np.frombuffer(text, np.uint8)
             removed = _removed(data, found.as_py(), copy.as_py())
             rows.append((len(data), int(removed.sum()), int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum()), data[~removed].tobytes()))
         columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 4, (*[pa.int64()] * 3, pa.binary()))]
@@ -236,7 +273,7 @@ def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with the contexts that hold repeated passages, ``_found``, and ``_copy``, true if an earlier text is equal."""
+    """``documents`` with ``text`` compressed, the contexts that hold repeated passages, ``_found``, and ``_copy``, true if an earlier text is equal."""
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # Equal texts are one text, that of their first document. No text has the number 0.
@@ -245,7 +282,7 @@ def _with_repeats(documents: DataFrame) -> DataFrame:
     firsts = staged(texts.groupBy("kind").agg(F.min("doc_id").alias("doc_id")), "texts")
     asked = texts.mapInArrow(_anchor_rows(parts), "part long, hashes binary, texts binary")
     shared = asked.groupBy("part").applyInArrow(_answer, "kind long, hashes binary").groupBy("kind").agg(F.collect_list("hashes").alias("hashes"))
-    found = texts.join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts, "kind long, doc_id long, start int, content long, anchor long, context binary")
+    found = _compressed(texts).join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts, "kind long, doc_id long, start int, content long, anchor long, context binary")
     found = staged(found, "contexts")
     least = found.groupBy("content").agg(F.min("doc_id").alias("first"))
     contexts = found.where("context is not null").select("content", "anchor", "context").join(least, "content")
@@ -255,7 +292,7 @@ def _with_repeats(documents: DataFrame) -> DataFrame:
     repeated = found.select("kind", "doc_id", "start", "content").join(earlier, "content").select("kind", "start", bits.alias("bits")).where("bits != 0")
     by_text = repeated.groupBy("kind").agg(F.collect_list(F.struct("start", "bits")).alias("_found"))
     known = firsts.join(by_text, "kind", "left").select(F.col("kind").alias("_kind"), F.col("doc_id").alias("_first"), "_found")
-    joined = documents.withColumn("_kind", kind).join(known, "_kind")
+    joined = _compressed(documents.withColumn("_kind", kind)).join(known, "_kind")
     return joined.withColumn("_copy", F.coalesce(F.col("doc_id").cast("long") > F.col("_first"), F.lit(False))).drop("_kind", "_first")
 
 
@@ -281,8 +318,8 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, found, copy in zip(*(batch.column(c) for c in ("text", "_found", "_copy"))):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+            for text, found, copy in zip(_texts(batch), batch.column("_found"), batch.column("_copy")):
+                data = np.frombuffer(text, np.uint8)
                 texts.append(data[~_removed(data, found.as_py(), copy.as_py())].tobytes().decode(errors="ignore"))
             kept = pa.array([bool(text.strip()) for text in texts], pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], columns).filter(kept)

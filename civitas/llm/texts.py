@@ -38,7 +38,7 @@ class TextGroup:
 def text_groups(column: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[TextGroup]:
     """Cut a string column into groups of rows; a null is an empty text."""
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
     column = column.cast(pa.large_binary())
     if not len(column):
         return
