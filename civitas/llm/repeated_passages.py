@@ -181,10 +181,11 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where the contexts of shared anchors stand and, once for each batch and context, their anchor and bytes."""
+    """Where the contexts of shared anchors stand and, once for each batch and context, its first document, anchor and bytes."""
+    names = ["kind", "doc_id", "start", "content", "first", "anchor", "context"]
     for batch in batches:
         known, kinds, ids = batch.column("hashes"), batch.column("kind").to_numpy(), batch.column("doc_id").to_numpy()
-        seen = np.empty(0, np.uint64)
+        held = []
         for group in text_groups(pa.array(_texts(batch), pa.binary())):
             hashes, row, place, first, n = anchors(group)
             shared = [np.frombuffer(b"".join(known[group.first + i].as_py()), np.uint32).astype(np.uint64) | np.uint64(i << 32) for i in range(len(group))]
@@ -192,23 +193,32 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before, after = (np.isin((side >> np.uint64(32)) | own, shared) for side in _sides(group, row, place))
             chosen = before | after
             hashes, row, first, n = hashes[chosen], row[chosen], first[chosen], n[chosen]
-            content = span_hashes(group.data, first, first + n + PASSAGE - 1, False)
+            content = span_hashes(group.data, first, first + n + PASSAGE - 1, False).view(np.int64)
             once = np.unique(content, return_index=True)[1]
-            once = once[~np.isin(content[once], seen)]
-            seen = np.concatenate([seen, content[once]])
             data, texts = group.data.tobytes(), np.full(len(first), None, object)
             texts[once] = [data[a : a + w + PASSAGE - 1] for a, w in zip(first[once].tolist(), n[once].tolist())]
-            at = group.first + row
-            columns = [pa.array(kinds[at]), pa.array(ids[at]), pa.array((first - group.bounds[row]).astype(np.int32)), pa.array(content.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["kind", "doc_id", "start", "content", "anchor", "context"])
+            held.append((group.first + row, (first - group.bounds[row]).astype(np.int32), content, hashes.view(np.int64), texts))
+        if held:
+            at, start, content, anchor, texts = (np.concatenate(x) for x in zip(*held))
+            docs = ids[at]
+            # By content; where a group has its bytes comes first.
+            order = np.lexsort((np.equal(texts, None), content))
+            begins = np.flatnonzero(np.concatenate([[True], np.diff(content[order]) != 0])) if len(order) else order
+            once = order[begins]
+            least = np.minimum.reduceat(docs[order], begins) if len(order) else docs
+            places = [pa.array(x) for x in (kinds[at], docs, start, content)]
+            yield pa.RecordBatch.from_arrays([*places, *(pa.nulls(len(at), t) for t in (pa.int64(), pa.int64(), pa.binary()))], names)
+            bytes_once = [pa.array(least), pa.array(anchor[once]), pa.array(texts[once], pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(once), pa.int64()), pa.nulls(len(once), pa.int64()), pa.nulls(len(once), pa.int32()), pa.array(content[once]), *bytes_once], names)
 
 
 def _earlier(table: pa.Table) -> pa.Table:
     """The passages of each context of a part, as bits: all of them, and those that a document before its first one has."""
-    content, once = np.unique(table["content"].to_numpy(), return_index=True)
+    content, once, same = np.unique(table["content"].to_numpy(), return_index=True, return_inverse=True)
     contexts = table["context"].combine_chunks().cast(pa.large_binary())
     lengths = pc.binary_length(contexts).to_numpy()[once]
-    docs = table["first"].to_numpy()[once]
+    docs = np.full(len(once), np.iinfo(np.int64).max)
+    np.minimum.at(docs, same, table["first"].to_numpy())
     data = np.frombuffer(b"".join(contexts.take(pa.array(once)).to_pylist()), np.uint8)
     owner = np.repeat(np.arange(len(lengths)), lengths)
     place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -282,14 +292,13 @@ def _with_repeats(documents: DataFrame) -> DataFrame:
     firsts = staged(texts.groupBy("kind").agg(F.min("doc_id").alias("doc_id")), "texts")
     asked = texts.mapInArrow(_anchor_rows(parts), "part long, hashes binary, texts binary")
     shared = asked.groupBy("part").applyInArrow(_answer, "kind long, hashes binary").groupBy("kind").agg(F.collect_list("hashes").alias("hashes"))
-    found = _compressed(texts).join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts, "kind long, doc_id long, start int, content long, anchor long, context binary")
+    found = _compressed(texts).join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts, "kind long, doc_id long, start int, content long, first long, anchor long, context binary")
     found = staged(found, "contexts")
-    least = found.groupBy("content").agg(F.min("doc_id").alias("first"))
-    contexts = found.where("context is not null").select("content", "anchor", "context").join(least, "content")
+    contexts = found.where("context is not null").select("content", "first", "anchor", "context")
     earlier = contexts.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(_earlier, "content long, first long, every long, early long")
     # A later document repeats all passages of a context; its first document only those that others had before.
     bits = F.when(F.col("doc_id") > F.col("first"), F.col("every")).otherwise(F.col("early"))
-    repeated = found.select("kind", "doc_id", "start", "content").join(earlier, "content").select("kind", "start", bits.alias("bits")).where("bits != 0")
+    repeated = found.where("kind is not null").select("kind", "doc_id", "start", "content").join(earlier, "content").select("kind", "start", bits.alias("bits")).where("bits != 0")
     by_text = repeated.groupBy("kind").agg(F.collect_list(F.struct("start", "bits")).alias("_found"))
     known = firsts.join(by_text, "kind", "left").select(F.col("kind").alias("_kind"), F.col("doc_id").alias("_first"), "_found")
     joined = _compressed(documents.withColumn("_kind", kind)).join(known, "_kind")
