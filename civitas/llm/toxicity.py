@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from civitas.llm.staging import staged
 from civitas.llm.texts import TextGroup, WORD_BYTES, Words, find_words, mix, span_hashes, text_groups
 from civitas.sources.tables import read_table
 
@@ -33,6 +34,8 @@ LEAST_ODDS = 1.0
 MODEL_SIZE = 100_000
 #: The prior counts as so many times the labelled texts.
 PRIOR = 1.0
+#: Most labelled texts to learn from, chosen by the hash of their ``doc_id``: 16 bytes each.
+MOST_LABELS = 50_000
 
 
 @dataclass(frozen=True)
@@ -225,6 +228,8 @@ def run_toxicity(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     remainder = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3))
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(remainder != 1)
-    labelled = documents.where(remainder != 1).join(labels, "doc_id").withColumn("fold", (remainder == 2).cast("int"))
+    labels = labels.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELS)
+    # Sent to the documents, so that no text is moved to meet its label.
+    labelled = documents.where(remainder != 1).join(F.broadcast(staged(labels, "labels")), "doc_id").withColumn("fold", (remainder == 2).cast("int"))
     scored = score_documents(documents, train(labelled))
     return scored.select("doc_id", (remainder == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
