@@ -29,7 +29,7 @@ PASSAGE = 50
 #: Bytes that are hashed for an anchor.
 RUN = 20
 #: Anchors that a task compares among themselves before it asks other tasks about the rest.
-ANCHORS_AT_ONCE = 4_000_000
+ANCHORS_AT_ONCE = 500_000
 
 
 def _codes(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -39,6 +39,14 @@ def _codes(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return (np.unique((a << 32) | b, return_inverse=True)[1] << 32) | c
 
 
+def _order(codes: np.ndarray) -> np.ndarray:
+    """The places of ``codes``, not negative, in their order; sorts numbers instead of places where both fit in one."""
+    places = int(len(codes)).bit_length()
+    if int(codes.max(initial=0)).bit_length() + places > 63:
+        return np.argsort(codes)
+    return np.sort((codes << places) | np.arange(len(codes))) & ((1 << places) - 1)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of ``text``, positive 64-bit numbers, in order of the suffixes.
 
@@ -53,17 +61,21 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     # Where n is one above a multiple of three, the empty suffix parts the two halves of the names.
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
-    known, names = np.unique(_codes(padded[sample], padded[sample + 1], padded[sample + 2]), return_inverse=True)
-    sample = sample[np.argsort(names) if len(known) == len(sample) else suffix_array(names + 1)]
+    codes = _codes(padded[sample], padded[sample + 1], padded[sample + 2])
+    order = _order(codes)
+    names = np.empty(len(sample), np.int64)
+    names[order] = np.cumsum(np.concatenate([[1], np.diff(codes[order]) != 0]))
+    sample = sample[order if names[order[-1]] == len(sample) else suffix_array(names)]
     rank = np.zeros(n + 3, np.int64)
     rank[sample] = np.arange(1, len(sample) + 1)
     sample = sample[sample < n]
     rest = np.arange(0, n, 3)
-    before = (padded[rest] << 32) | rank[rest + 1]
-    order = np.argsort(before)
+    width = int(rank.max()).bit_length()
+    before = (padded[rest] << width) | rank[rest + 1]
+    order = _order(before)
     rest, before = rest[order], before[order]
     ones, twos = sample[sample % 3 == 1], sample[sample % 3 == 2]
-    smaller = np.searchsorted((padded[ones] << 32) | rank[ones + 1], before)
+    smaller = np.searchsorted((padded[ones] << width) | rank[ones + 1], before)
     both = np.concatenate([rest, twos])
     codes = _codes(padded[both], padded[both + 1], rank[both + 2])
     smaller += np.searchsorted(codes[len(rest) :], codes[: len(rest)])
@@ -284,7 +296,7 @@ def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with ``text`` compressed, the contexts that hold repeated passages, ``_found``, and ``_copy``, true if an earlier text is equal."""
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 16 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # Equal texts are one text, that of their first document. No text has the number 0.
     kind = F.xxhash64(text).bitwiseOR(F.lit(1))
