@@ -28,8 +28,8 @@ WORD_COST = 0.05
 SIGNIFICANT = 1.0
 #: A word or stem has a weight only if it stands in this share of the toxic texts.
 SUPPORT = 0.01
-#: Words of smaller log-odds, smoothed, have no weight: they tell of topic or language.
-LEAST_ODDS = 1.0
+#: So many times more toxic than clean texts must hold it; other words tell of topic or language.
+MOSTLY = 5
 #: Most words and stems with a weight, those with the most evidence first: 16 bytes each.
 MODEL_SIZE = 100_000
 #: The prior counts as so many times the labelled texts.
@@ -88,9 +88,8 @@ def _weigh(counts: DataFrame, texts: dict[int, int], folds: tuple[int, ...]) ->
     surprise = lambda n, total: F.when(n > 0, n * F.log(n * (n_clean + n_toxic) / ((clean + toxic) * total))).otherwise(0.0)
     tried = counts.where(toxic > 1)
     chosen = (
-        tried.where(toxic >= SUPPORT * n_toxic)
+        tried.where((toxic >= SUPPORT * n_toxic) & (toxic >= MOSTLY * clean))
         .select("feature", weight.alias("weight"), (2 * (surprise(toxic, n_toxic) + surprise(clean, n_clean))).alias("evidence"))
-        .where(F.abs("weight") >= LEAST_ODDS)
         .where(F.col("evidence") > 2 * float(np.log(max(tried.count(), 1))))
         .orderBy(F.desc("evidence"), "feature").limit(MODEL_SIZE).toPandas()
     )
