@@ -6,9 +6,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 
 from civitas.plans.summaries import (
     CITY_SUMMARY_EXACT_SQL,
-    CITY_SUMMARY_SQL,
     STATE_SUMMARY_EXACT_SQL,
-    STATE_SUMMARY_SQL,
     city_summary,
     state_summary,
 )
@@ -63,6 +61,38 @@ def _duck(b, d, t, sql):
     return con.execute(sql).fetchall()
 
 
+def _known(rows, name):
+    return [r[name] for r in rows if r[name] is not None]
+
+
+def _mean(values):
+    return sum(values) / len(values) if values else None
+
+
+def _measures(bs):
+    """Counts and means over businesses, one for each joined row; the review mean drops its fraction."""
+    reviews, is_open = _known(bs, "review_count"), _known(bs, "is_open")
+    return (len(bs), sum(is_open) if is_open else None, float(sum(reviews) // len(reviews)) if reviews else None, _mean(_known(bs, "stars")))
+
+
+def _joined_states(bs, ds, ts):
+    for state in {t["state"] for t in ts}:
+        ranks = [t for t in ts if t["state"] == state]
+        found = [b for b in bs for d in ds for _ in ranks if b["state"] == d["state_code"] and d["state"] == state]
+        if found:
+            yield (state, *(max(t[c] for t in ranks) for c in TAX_CLIMATE.columns[1:]), *_measures(found))
+
+
+def _joined_cities(bs, ds):
+    for state, city in {(d["state"], d["city"]) for d in ds}:
+        pairs = [(b, d) for b in bs for d in ds if (d["state"], d["city"]) == (state, city) and (b["state"], b["city"]) == (d["state_code"], city)]
+        if pairs:
+            rows = [d for _, d in pairs]
+            most = [max(map(int, _known(rows, c)), default=None) for c in ("male_population", "female_population", "total_population", "number_of_veterans", "foreign_born")]
+            code = max(d["state_code"] for d in rows)
+            yield (state, code, city, _mean(_known(rows, "median_age")), *most, _mean(_known(rows, "average_household_size")), *_measures([b for b, _ in pairs]))
+
+
 def _same(df, expected):
     got, exp = normalized(df.collect()), normalized(expected)
     assert len(got) == len(exp) and all(_close(a, b) for a, b in zip(got, exp)), (got, exp)
@@ -72,7 +102,7 @@ def _same(df, expected):
 @given(st.lists(business, min_size=1, max_size=12), st.lists(demographic, min_size=1, max_size=10), st.lists(tax, min_size=1, max_size=5))
 def test_eager_aggregation_equals_plain_join(spark, bs, ds, ts):
     (b, d, t), (sb, sd, st_) = _frames(spark, bs, ds, ts)
-    _same(state_summary(sb, sd, st_), _duck(b, d, t, STATE_SUMMARY_SQL))
+    _same(state_summary(sb, sd, st_), list(_joined_states(bs, ds, ts)))
     _same(state_summary(sb, sd, st_, count_once=True, exact_avg=True), _duck(b, d, t, STATE_SUMMARY_EXACT_SQL))
-    _same(city_summary(sb, sd), _duck(b, d, t, CITY_SUMMARY_SQL))
+    _same(city_summary(sb, sd), list(_joined_cities(bs, ds)))
     _same(city_summary(sb, sd, count_once=True, exact_avg=True), _duck(b, d, t, CITY_SUMMARY_EXACT_SQL))
