@@ -24,8 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civitas.functions.dates import calendar_date
 from civitas.streaming.snapshots import DeltaTable
 
+# Files of one micro-batch, unless the caller says otherwise.
+FILES_PER_BATCH = 1000
+# State is kept on the executors' disks, not in their memory: every review has an entry.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def delivery_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def delivery_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Review deliveries landing as Parquet files under ``landing_path``, oldest files first."""
     schema = spark.read.parquet(landing_path).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path)
@@ -101,22 +106,25 @@ def _fold(table: DeltaTable, key: str, touched: DataFrame, epoch: int) -> None:
 def _run(spark: SparkSession, query_builder, checkpoint: str, state_partitions: int | None) -> None:
     """Process everything landed so far, then stop; a later call resumes from the checkpoint.
 
-    The number of state partitions is fixed when a checkpoint is created, so
-    it is set explicitly for the query's start rather than inherited.
+    The number of state partitions and the state store are fixed when a checkpoint is
+    created, so they are set explicitly for the query's start rather than inherited.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
     if state_partitions:
-        spark.conf.set(key, str(state_partitions))
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     query.awaitTermination()
 
 
 def daily_counts(
-    spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = 1, state_partitions: int | None = None
+    spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = FILES_PER_BATCH, state_partitions: int | None = None
 ) -> DataFrame:
     """Keep per-review-date counts and mean stars of current reviews up to date as deliveries land.
 
@@ -143,7 +151,7 @@ def daily_counts(
 
 
 def business_upsert(
-    spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = 1, state_partitions: int | None = None
+    spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = FILES_PER_BATCH, state_partitions: int | None = None
 ) -> DataFrame:
     """Maintain one row per business seen: current reviews, their mean stars, and the latest arrival."""
     table = DeltaTable(spark, f"{work_dir}/businesses", _merge_totals("business_id"))
@@ -178,57 +186,59 @@ def on_time_counts(
     landing_path: str,
     work_dir: str,
     allowed_lateness_days: int = 2,
-    max_files_per_trigger: int = 1,
-    disorder_days: int = 2,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Per review date: distinct reviews delivered in time, and deliveries that came too late.
 
     A delivery is on time when it lands before the start of review date + 1 +
     ``allowed_lateness_days``. Too-late deliveries are written to a side table
-    (``<work_dir>/late``). On-time deliveries are deduplicated per (review, day)
-    in the state store under a watermark on the review date, so a day's state
-    is dropped once its lateness limit (plus ``disorder_days`` for files that
-    land slightly out of order) has passed; the day is then closed.
+    (``<work_dir>/late``). The reviews of on-time deliveries are kept by month
+    of review date, and each batch counts again only the days that it brings
+    reviews for. Once a day's limit has passed, nothing on time can land for it,
+    so it is closed: its count stands and its reviews are not read again. A file
+    that arrives out of order still counts, as it opens its days again, and a
+    review dated in the future touches no other day.
     """
     flagged = _on_time_flag(delivery_stream(spark, landing_path, max_files_per_trigger), allowed_lateness_days)
     late_table = DeltaTable(
         spark, f"{work_dir}/late_by_day",
         lambda rows: rows.groupBy("review_date").agg(F.sum("late_deliveries").alias("late_deliveries")),
     )
-    late_rows = f"{work_dir}/late"
-
-    def keep_late(batch: DataFrame, epoch: int) -> None:
-        late = batch.where(~F.col("on_time"))
-        late.select("review_id", "landed_at", "review_date").write.mode("overwrite").parquet(f"{late_rows}/epoch={epoch}")
-        late_table.write(epoch, late.groupBy("review_date").agg(F.count(F.lit(1)).alias("late_deliveries")))
-
-    _run(spark, flagged.writeStream.foreachBatch(keep_late), f"{work_dir}/checkpoint_late", state_partitions)
-
     on_time_table = DeltaTable(
         spark, f"{work_dir}/on_time_by_day",
-        lambda rows: rows.groupBy("review_date").agg(F.sum("on_time_reviews").alias("on_time_reviews")),
-    )
-    delay = f"{1 + allowed_lateness_days + disorder_days} days"
-    first_seen = (
-        flagged.where(F.col("on_time"))
-        .withColumn("event_time", F.col("review_date").cast("timestamp"))
-        .withWatermark("event_time", delay)
-        .dropDuplicates(["review_id", "event_time"])
+        lambda rows: rows.groupBy("review_date").agg(
+            F.max_by("on_time_reviews", "as_of").alias("on_time_reviews"), F.max("as_of").alias("as_of")
+        ),
     )
+    seen = f"{work_dir}/on_time"
+    month = (F.year("review_date") * 12 + F.month("review_date")).alias("month")
 
-    def count_on_time(batch: DataFrame, epoch: int) -> None:
-        on_time_table.write(epoch, batch.groupBy("review_date").agg(F.count(F.lit(1)).alias("on_time_reviews")))
+    def fold(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        late = batch.where(~F.col("on_time"))
+        late.select("review_id", "landed_at", "review_date").write.mode("overwrite").parquet(f"{work_dir}/late/epoch={epoch}")
+        late_table.write(epoch, late.groupBy("review_date").agg(F.count(F.lit(1)).alias("late_deliveries")))
+
+        reviews = batch.where("on_time").select("review_id", "review_date", month).distinct()
+        reviews.write.mode("overwrite").partitionBy("month").parquet(f"{seen}/epoch={epoch}")
+        days = batch.where("on_time").select("review_date", month).distinct()
+        months = [r.month for r in days.select("month").distinct().collect()]
+        stored = batch.sparkSession.read.schema("review_id string, review_date date, month int, epoch long").parquet(seen)
+        counts = (
+            stored.where(F.col("month").isin(months) & (F.col("epoch") <= epoch))
+            .join(days.select("review_date"), "review_date", "left_semi")
+            .groupBy("review_date")
+            .agg(F.count_distinct("review_id").alias("on_time_reviews"))
+        )
+        on_time_table.write(epoch, counts.withColumn("as_of", F.lit(epoch).cast("long")))
+        batch.unpersist()
 
-    _run(spark, first_seen.writeStream.foreachBatch(count_on_time), f"{work_dir}/checkpoint_on_time", state_partitions)
+    _run(spark, flagged.writeStream.foreachBatch(fold), f"{work_dir}/checkpoint", state_partitions)
 
-    empty = "review_date date, on_time_reviews bigint, late_deliveries bigint"
-    on_time = on_time_table.read()
-    late = late_table.read()
-    if on_time is None and late is None:
-        return spark.createDataFrame([], empty)
-    on_time = on_time if on_time is not None else spark.createDataFrame([], "review_date date, on_time_reviews bigint")
-    late = late if late is not None else spark.createDataFrame([], "review_date date, late_deliveries bigint")
+    on_time, late = on_time_table.read(), late_table.read()
+    if on_time is None or late is None:
+        return spark.createDataFrame([], "review_date date, on_time_reviews bigint, late_deliveries bigint")
     both = on_time.join(late, "review_date", "full_outer")
     return both.select(
         "review_date",

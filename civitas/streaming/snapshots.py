@@ -42,7 +42,8 @@ class DeltaTable:
     def write(self, epoch: int, delta: DataFrame) -> None:
         delta.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
         self._mark("_commits", epoch)
-        if epoch > 0 and epoch % self.compact_every == 0:
+        # A batch that runs again finds its base complete, and must not overwrite what it would read.
+        if epoch > 0 and epoch % self.compact_every == 0 and epoch not in self._epochs("_bases"):
             self.merge(self._merged()).write.mode("overwrite").parquet(f"{self.path}/base={epoch}")
             self._mark("_bases", epoch)
 

@@ -40,10 +40,10 @@ def test_daily_counts_resume_after_a_stop(spark, tmp_path):
     first = deliveries.where(F.col("landed_at") < F.lit(dt.datetime(2015, 1, 1)))
     rest = deliveries.where(F.col("landed_at") >= F.lit(dt.datetime(2015, 1, 1)))
     _land(spark, first, landing, 3)
-    partial = streams.daily_counts(spark, landing, work, state_partitions=4)
+    partial = streams.daily_counts(spark, landing, work, max_files_per_trigger=1, state_partitions=4)
     assert _same(partial, _batch_daily(first))
     _land(spark, rest, landing, 3)
-    final = streams.daily_counts(spark, landing, work, state_partitions=4)
+    final = streams.daily_counts(spark, landing, work, max_files_per_trigger=1, state_partitions=4)
     assert _same(final, _batch_daily(deliveries))
 
 
@@ -62,7 +62,7 @@ def test_on_time_counts_equal_batch_and_keep_late_rows(spark, tmp_path):
     deliveries = tables.read_table(spark, data_dir("sf0.001"), tables.REVIEW_RECORDS)
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     _land(spark, deliveries, landing, 4)
-    got = streams.on_time_counts(spark, landing, work, allowed_lateness_days=2, state_partitions=4)
+    got = streams.on_time_counts(spark, landing, work, allowed_lateness_days=2, max_files_per_trigger=1, state_partitions=4)
     day = calendar_date("date")
     flagged = deliveries.withColumn("review_date", day).where(F.col("review_date").isNotNull()).withColumn(
         "on_time", F.col("landed_at") < F.date_add("review_date", 3).cast("timestamp_ntz"))
@@ -84,3 +84,29 @@ def test_delta_table_compacts_and_replays_idempotently(spark, tmp_path):
     table.write(3, spark.createDataFrame([("a", 1), ("e3", 3)], "k string, n long"))  # a replayed epoch
     got = {r.k: r.n for r in table.read().collect()}
     assert got == {"a": 5, "e0": 0, "e1": 1, "e2": 2, "e3": 3, "e4": 4}
+
+
+def test_a_future_date_and_a_straggler_leave_other_days_right(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    day = lambda text: dt.datetime.fromisoformat(text)
+    # Made-up deliveries: one dated years ahead, then usual ones, then a file that comes long after its time.
+    files = [
+        [("future", "2031-01-01", day("2021-01-01"))],
+        [("a", "2021-01-02", day("2021-01-02")), ("b", "2021-01-02", day("2021-01-09"))],
+        [("c", "2021-06-01", day("2021-06-02"))],
+        [("a", "2021-01-02", day("2021-01-03")), ("d", "2021-01-02", day("2021-01-04")), ("e", None, day("2021-01-04"))],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, "review_id string, date string, landed_at timestamp_ntz").coalesce(1).write.mode("append").parquet(landing)
+        got = streams.on_time_counts(spark, landing, work, state_partitions=2)
+    assert {(str(r.review_date), r.on_time_reviews, r.late_deliveries) for r in got.collect()} == {
+        ("2031-01-01", 1, 0), ("2021-01-02", 2, 1), ("2021-06-01", 1, 0)}
+
+
+def test_a_compacting_batch_can_run_again(spark, tmp_path):
+    from civitas.streaming.snapshots import DeltaTable
+
+    table = DeltaTable(spark, str(tmp_path / "t"), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), compact_every=2)
+    for epoch in (0, 1, 2, 2, 3):
+        table.write(epoch, spark.createDataFrame([("a", 1)], "k string, n long"))
+    assert [tuple(r) for r in table.read().collect()] == [("a", 4)]
