@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -14,9 +16,6 @@ from civitas.plans.reviews import current_reviews
 from civitas.session import ensure_checkpoint_dir, fresh_dir
 from civitas.sources import tables
 
-# Evaluation businesses: ids ending in one of the upper-case letters A to P.
-EVALUATION_ID_PATTERN = "[A-P]$"
-
 
 def closure_pipeline(reg: float = 0.05) -> Pipeline:
     """Standardised business features and category indicators -> L2-regularised logistic regression.
@@ -33,10 +32,6 @@ def closure_pipeline(reg: float = 0.05) -> Pipeline:
     )
 
 
-# Fewest labelled training businesses for a model to be fitted on the non-evaluation businesses.
-MIN_TRAINING_ROWS = 50
-
-
 def business_closure(
     business_records: DataFrame,
     demographics: DataFrame,
@@ -44,40 +39,27 @@ def business_closure(
     model_path: str,
     folds: int = 3,
 ) -> DataFrame:
-    """p_open for each evaluation business, from models that never saw it.
-
-    The model is trained on the non-evaluation businesses with a known is_open.
-    When there are too few of them (every id may end in A-P, since the last
-    character of a 22-character id carries only 4 bits), evaluation businesses
-    are scored out of fold instead: they are split by a hash of their id into
-    ``folds`` groups and each group is scored by a model trained on the others.
-    Fitted models are saved under ``model_path``.
+    """p_open for every business, from a model fitted without it.
+
+    Businesses are split by a hash of their id into ``folds`` groups; each group is scored by a
+    model trained on the labelled businesses of the others. A null is_open is scored but never
+    trained on. Fitted models are saved under ``model_path``.
     """
     ensure_checkpoint_dir(business_records.sparkSession)
     # One row per business; materialised once because every fold reads it.
     feats = (
         business_features(business_records, demographics, tax_ranks)
         .withColumn("label", F.col("is_open").cast("double"))
+        .withColumn("fold", F.pmod(F.xxhash64("business_id"), F.lit(folds)))
         .checkpoint()
     )
-    is_eval = F.col("business_id").rlike(EVALUATION_ID_PATTERN)
-    evaluation = feats.where(is_eval)
-    train = feats.where(~is_eval & F.col("label").isNotNull())
-    if train.limit(MIN_TRAINING_ROWS).count() >= MIN_TRAINING_ROWS:
-        closure_pipeline().fit(train).write().overwrite().save(model_path)
+    parts = []
+    for k in range(folds):
+        fold_path = f"{model_path}/fold={k}"
+        closure_pipeline().fit(feats.where((F.col("fold") != k) & F.col("label").isNotNull())).write().overwrite().save(fold_path)
         # Score with the saved model, as a later scoring job would; it carries no training summary.
-        scored = PipelineModel.load(model_path).transform(evaluation)
-    else:
-        fold = F.pmod(F.xxhash64("business_id"), F.lit(folds))
-        evaluation = evaluation.withColumn("fold", fold)
-        parts = []
-        for k in range(folds):
-            fold_path = f"{model_path}/fold={k}"
-            closure_pipeline().fit(evaluation.where((F.col("fold") != k) & F.col("label").isNotNull())).write().overwrite().save(fold_path)
-            parts.append(PipelineModel.load(fold_path).transform(evaluation.where(F.col("fold") == k)))
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
+        parts.append(PipelineModel.load(fold_path).transform(feats.where(F.col("fold") == k)))
+    scored = reduce(DataFrame.unionByName, parts)
     return scored.select("business_id", vector_to_array("probability")[1].alias("p_open"))
 
 
@@ -95,33 +77,42 @@ def business_popularity(
     demographics: DataFrame,
     tax_ranks: DataFrame,
     model_path: str,
-    top_categories: int = 30,
 ) -> DataFrame:
-    """Standardised coefficients of a linear model of popularity (log of 1 + current reviews
-    present) on business traits and the most common categories, controlling for city
-    demographics and state tax climate. One row per feature, with its group."""
+    """What goes with popularity (log of 1 + current reviews present), one row per feature with its group.
+
+    For business traits, and for the city demographics and state tax climate that are controlled
+    for, ``coefficient`` is that of a linear model, for a change by one standard deviation. For
+    each category it is the mean of what that model leaves unexplained in the category's businesses.
+    """
+    ensure_checkpoint_dir(business_records.sparkSession)
     feats = business_features(business_records, demographics, tax_ranks)
     present = current_reviews(deliveries, "business_id").groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     data = feats.join(present, "business_id", "left").withColumn(
         "label", F.log1p(F.coalesce(F.col("n"), F.lit(0)).cast("double"))
-    )
-    categories = CountVectorizer(inputCol="category_list", outputCol="category_vec", vocabSize=top_categories, binary=True)
+    ).checkpoint()
     numeric = [*BUSINESS_TRAITS, *CONTROL_FEATURES]
     pipeline = Pipeline(
         stages=[
-            categories,
-            VectorAssembler(inputCols=[*numeric, "category_vec"], outputCol="features"),
+            VectorAssembler(inputCols=numeric, outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, standardization=True),
         ]
     )
-    model: PipelineModel = pipeline.fit(data)
-    model.write().overwrite().save(model_path)
-    vocab = model.stages[0].vocabulary
-    coefficients = model.stages[-1].coefficients.toArray().tolist()
-    names = [(n, "business" if n in BUSINESS_TRAITS else "control") for n in numeric] + [(f"category:{c}", "category") for c in vocab]
-    rows = [(name, group, float(coef)) for (name, group), coef in zip(names, coefficients)]
+    pipeline.fit(data).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
+    spreads = data.agg(*[F.coalesce(F.stddev(c), F.lit(0.0)).alias(c) for c in numeric]).first()
+    rows = [
+        (name, "business" if name in BUSINESS_TRAITS else "control", float(coefficient) * spreads[name])
+        for name, coefficient in zip(numeric, model.stages[-1].coefficients)
+    ]
+    categories = (
+        model.transform(data)
+        .select(F.explode(F.array_distinct("category_list")).alias("category"), (F.col("label") - F.col("prediction")).alias("rest"))
+        .groupBy("category")
+        .agg(F.avg("rest").alias("coefficient"))
+        .select(F.concat(F.lit("category:"), "category").alias("feature"), F.lit("category").alias("feature_group"), "coefficient")
+    )
     spark = business_records.sparkSession
-    return spark.createDataFrame(rows, "feature string, feature_group string, coefficient double")
+    return spark.createDataFrame(rows, "feature string, feature_group string, coefficient double").unionByName(categories)
 
 
 def run_business_closure_model(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
+from civitas.functions.text import normalized_categories
 from civitas.models.businesses import business_closure, business_popularity
 from civitas.models.sentiment import review_sentiment
 from civitas.sources import tables
@@ -32,7 +34,7 @@ def test_sentiment_scores_recent_reviews(spark, tmp_path):
     assert (same_text == 1).all()
 
 
-def test_closure_model_scores_each_evaluation_business(spark, tmp_path):
+def test_closure_model_scores_every_business(spark, tmp_path):
     root = data_dir("sf0.01")
     records = tables.read_table(spark, root, tables.BUSINESS_RECORDS)
     scored = business_closure(
@@ -40,19 +42,20 @@ def test_closure_model_scores_each_evaluation_business(spark, tmp_path):
         str(tmp_path / "closure"),
     ).toPandas()
     truth = records.dropDuplicates(["business_id"]).toPandas()
-    evaluation = truth[truth.business_id.str.contains("[A-P]$", regex=True)]
-    assert set(scored.business_id) == set(evaluation.business_id)
+    assert len(scored) == len(truth) and set(scored.business_id) == set(truth.business_id)
     assert scored.p_open.between(0, 1).all()
-    merged = scored.merge(evaluation[["business_id", "is_open"]], on="business_id").dropna()
+    merged = scored.merge(truth[["business_id", "is_open"]], on="business_id").dropna()
     assert _auc(merged.is_open.astype(int), merged.p_open) >= 0.58
 
 
-def test_popularity_model_reports_coefficients(spark, tmp_path):
+def test_popularity_covers_every_category_and_ignores_units(spark, tmp_path):
     root = data_dir("sf0.001")
-    out = business_popularity(
-        tables.read_table(spark, root, tables.BUSINESS_RECORDS), tables.read_table(spark, root, tables.REVIEW_RECORDS),
-        tables.read_table(spark, root, tables.CITY_DEMOGRAPHICS), tables.read_table(spark, root, tables.TAX_RANKS),
-        str(tmp_path / "popularity"),
-    ).collect()
-    groups = {r.feature_group for r in out}
-    assert {"business", "control"} <= groups and all(np.isfinite(r.coefficient) for r in out)
+    records, demographics = tables.read_table(spark, root, tables.BUSINESS_RECORDS), tables.read_table(spark, root, tables.CITY_DEMOGRAPHICS)
+    deliveries, ranks = tables.read_table(spark, root, tables.REVIEW_RECORDS), tables.read_table(spark, root, tables.TAX_RANKS)
+    out = business_popularity(records, deliveries, demographics, ranks, str(tmp_path / "a")).toPandas().set_index("feature")
+    assert np.isfinite(out.coefficient).all() and {"business", "control", "category"} == set(out.feature_group)
+    categories = records.select(F.explode(normalized_categories("categories"))).distinct().count()
+    assert (out.feature_group == "category").sum() == categories
+    rescaled = demographics.withColumn("median_age", F.col("median_age") * 12)
+    other = business_popularity(records, deliveries, rescaled, ranks, str(tmp_path / "b")).toPandas().set_index("feature")
+    assert np.isclose(out.coefficient["median_age"], other.coefficient["median_age"], atol=1e-6)
