@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from civitas.functions.dates import calendar_date, local_timestamp
 from civitas.functions.text import is_blank, trim_ws, words
 from civitas.operators.dedup import distinct_by_key, latest_deliveries
+from civitas.operators.joins import spread_join
 from civitas.operators.similarity import similar_set_pairs
 from civitas.operators.topk import top_k_per_group
 from civitas.schemas import REVIEWS
@@ -103,7 +104,7 @@ def orphan_reviews(deliveries: DataFrame, business_records: DataFrame, reviewer_
     r = current_reviews(deliveries, "business_id", "user_id")
     known_b = business_records.select("business_id").distinct().withColumn("_b", F.lit(True))
     known_u = reviewer_records.select("user_id").distinct().withColumn("_u", F.lit(True))
-    flagged = r.join(known_b, "business_id", "left").join(known_u, "user_id", "left")
+    flagged = spread_join(spread_join(r, known_b, "business_id", "review_id"), known_u, "user_id", "review_id")
     return flagged.select(
         "review_id", "business_id", "user_id",
         F.col("_b").isNull().alias("missing_business"),
@@ -146,12 +147,13 @@ def business_yearly_ratings(deliveries: DataFrame) -> DataFrame:
 
 def review_length_by_stars(deliveries: DataFrame) -> DataFrame:
     """Per star value: current reviews, mean and largest text length (code points), blank texts."""
-    r = current_reviews(deliveries, "stars", "text").withColumn("len", F.char_length("text"))
+    measured = deliveries.withColumns({"len": F.char_length("text"), "blank": is_blank("text")})
+    r = current_reviews(measured, "stars", "len", "blank")
     return r.groupBy("stars").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("len").alias("avg_length"),
         F.max("len").cast("int").alias("max_length"),
-        F.count_if(is_blank("text")).alias("empty_texts"),
+        F.count_if("blank").alias("empty_texts"),
     )
 
 
@@ -204,7 +206,7 @@ def reviewer_state_spread(deliveries: DataFrame, business_records: DataFrame) ->
         F.count(F.lit(1)).alias("n")
     )
     states = _business_states(business_records)
-    joined = pairs.join(states, "business_id", "left")
+    joined = spread_join(pairs, states, "business_id", "user_id")
     return joined.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("reviews"),
         F.count_distinct("state").alias("states_reviewed"),
@@ -256,15 +258,15 @@ def landed_on(deliveries: DataFrame, run_date: dt.date) -> DataFrame:
 def review_vote_leaders_by_state(deliveries: DataFrame, business_records: DataFrame, k: int = 3) -> DataFrame:
     """Per raw business state, the ``k`` current reviews with the most useful votes (ties by review_id).
 
-    Ranking happens within hash buckets of review_id first, so a state holding
-    most reviews is never sorted whole in one task.
+    Each business keeps its own ``k`` best reviews before the join, ranked within hash buckets of
+    review_id first, so neither a business nor a state holding most reviews is sorted or joined
+    whole in one task.
     """
+    order = [F.desc_nulls_last("useful"), F.asc("review_id")]
     r = current_reviews(deliveries, "business_id", "useful", "stars")
+    best = top_k_per_group(r, ["business_id"], order, k, spread_by="review_id").drop("rank")
     states = _business_states(business_records).where(F.col("state").isNotNull())
-    joined = r.join(states, "business_id")
-    ranked = top_k_per_group(
-        joined, ["state"], [F.desc_nulls_last("useful"), F.asc("review_id")], k, spread_by="review_id"
-    )
+    ranked = top_k_per_group(best.join(states, "business_id"), ["state"], order, k, spread_by="review_id")
     return ranked.select("state", F.col("rank").cast("int").alias("rank"), "review_id", "business_id", "useful", "stars")
 
 

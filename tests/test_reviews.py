@@ -108,3 +108,34 @@ def test_near_duplicates_of_copied_texts(spark):
     got = {(r.review_id_a, r.review_id_b): r.similarity for r in approx_near_duplicate_reviews(df).collect()}
     assert got == {("r1", "r2"): 1.0, ("r1", "r3"): 1.0, ("r2", "r3"): 1.0,
                    ("r1", "r4"): pytest.approx(40 / 41), ("r2", "r4"): pytest.approx(40 / 41), ("r3", "r4"): pytest.approx(40 / 41)}
+
+
+def test_spread_join_equals_the_plain_join_and_divides_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from civitas.operators.joins import spread_join
+
+    # Made-up rows: nine in ten have one key; one key is null and one is unknown.
+    rows = spark.range(2000).withColumn("k", F.when(F.col("id") % 10 > 0, "hot").when(F.col("id") > 0, F.col("id").cast("string")))
+    lookup = spark.createDataFrame([("hot", 1), ("10", 2)], "k string, v int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = spread_join(rows, lookup, "k", "id")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 1000
+        assert sorted(map(str, joined.select("id", "k", "v").collect())) == sorted(
+            map(str, rows.join(lookup, "k", "left").select("id", "k", "v").collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_text_lengths_are_taken_before_texts_would_be_shuffled(spark):
+    from civitas.plans.reviews import review_length_by_stars
+
+    deliveries = spark.createDataFrame([], "review_id string, landed_at timestamp_ntz, stars int, text string")
+    plan = review_length_by_stars(deliveries)._jdf.queryExecution().executedPlan().toString()
+    exchanged = plan[: plan.rindex("Exchange")]
+    assert "text#" not in exchanged
