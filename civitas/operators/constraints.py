@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, functions as F
 
 from civitas.schemas import TableSpec
+from civitas.session import ensure_checkpoint_dir
 
 
 class ConstraintViolation(ValueError):
@@ -80,6 +81,15 @@ def raise_on_violations(report: DataFrame) -> None:
         raise ConstraintViolation(detail)
 
 
+def passing_report(tables: Iterable[tuple[TableSpec, DataFrame]]) -> DataFrame:
+    """The :func:`violation_report` of tables that may be loaded; raises if any rule is broken."""
+    tables = list(tables)
+    ensure_checkpoint_dir(tables[0][1].sparkSession)
+    report = violation_report(tables).checkpoint()
+    raise_on_violations(report)
+    return report
+
+
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values occurring in two or more rows: the number of rows and of distinct full rows.
 

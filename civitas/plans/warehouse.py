@@ -3,14 +3,15 @@
 Layout under an output root::
 
     runs/<run_id>/<table>/      Parquet, written once per run (never appended to)
+    runs/<run_id>/exports/<table>/  CSV exports of the two summaries
     _runs/                      one marker row per started run
     _commits/                   one marker row per published run
-    <table>/                    CSV exports of the two summaries
 
-A run writes all seven tables under its own folder. The tables become the
-published ones only when the run's commit marker is written, after every load
-and quality check has passed: readers resolve the newest committed run, so the
-seven tables change together and a stopped or failed run is never visible.
+A run writes all seven tables and both exports under its own folder. They
+become the published ones only when the run's commit marker is written, after
+every load, quality check and export has succeeded: readers resolve the newest
+committed run, so tables and exports change together and a stopped or failed
+run is never visible.
 Rerunning is safe: a new run never appends to an old one.
 """
 
@@ -89,11 +90,18 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def table(self, name: str) -> DataFrame:
+    def published(self, name: str) -> str:
+        """The published run's folder of ``name``: a table, or ``exports``."""
         run_id = self.current_run()
         if run_id is None:
             raise LookupError(f"nothing has been published under {self.root}")
-        return self.spark.read.parquet(self.run_path(run_id, name))
+        return self.run_path(run_id, name)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.published(name))
+
+    def export(self, spec: TableSpec, sep: str = ",") -> DataFrame:
+        return read_export(self.spark, self.published("exports"), spec, sep)
 
 
 def load(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -101,6 +109,17 @@ def load(df: DataFrame, spec: TableSpec) -> DataFrame:
     return constraints.enforce(df, spec)
 
 
+def report_repeated_keys(staged: DataFrame, spec: TableSpec) -> int:
+    """Log how many key values of a loaded table occur more than once; their rows are kept."""
+    if not spec.key:
+        return 0
+    keys = staged.where(F.col(spec.key).isNotNull()).groupBy(spec.key).count()
+    repeated = keys.where(F.col("count") > 1).count()
+    if repeated:
+        log.warning("%s: %d key value(s) occur more than once; rows kept", spec.name, repeated)
+    return repeated
+
+
 def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five source tables shaped as the warehouse tables (constraints not yet enforced)."""
     return {
@@ -142,9 +161,9 @@ def full_refresh(spark: SparkSession, input_root: str, output_root: str, sep: st
 
     Loads the five sources into the run's own folder with constraints enforced,
     runs the quality gate on those staged tables, builds both summaries from
-    them, then publishes all seven tables at once and exports the summaries.
-    A failed load or check raises before anything is published, leaving the
-    earlier tables and exports as they were. Returns (table_name, row_count).
+    them and exports these, then publishes all seven tables and both exports at
+    once. A failed load, check or export raises before anything is published,
+    leaving the earlier tables and exports as they were. Returns (table_name, row_count).
     """
     wh = Warehouse(spark, output_root)
     leftovers = wh.abandoned_runs()
@@ -156,11 +175,7 @@ def full_refresh(spark: SparkSession, input_root: str, output_root: str, sep: st
     staged: dict[str, DataFrame] = {}
     for spec in (BUSINESSES, USERS, REVIEWS, DEMOGRAPHICS, TAX_CLIMATE):
         staged[spec.name] = wh.stage(run_id, spec.name, load(sources[spec.name], spec))
-        if spec.key:
-            # Repeated keys are reported and kept, not removed.
-            n = constraints.duplicate_keys(staged[spec.name], spec.key, spec.name).count()
-            if n:
-                log.warning("%s: %d key value(s) occur more than once; rows kept", spec.name, n)
+        report_repeated_keys(staged[spec.name], spec)
 
     quality.run_checks(spark, quality.NOT_NULL_CHECKS, staged)
 
@@ -168,14 +183,14 @@ def full_refresh(spark: SparkSession, input_root: str, output_root: str, sep: st
     staged[STATE_SUMMARY.name] = wh.stage(run_id, STATE_SUMMARY.name, load(summaries.state_summary(b, d, t), STATE_SUMMARY))
     staged[CITY_SUMMARY.name] = wh.stage(run_id, CITY_SUMMARY.name, load(summaries.city_summary(b, d), CITY_SUMMARY))
 
-    wh.commit(run_id)
     export_summaries(
         spark,
         staged[STATE_SUMMARY.name].orderBy("state"),
         staged[CITY_SUMMARY.name].orderBy("state", "city"),
-        output_root,
+        wh.run_path(run_id, "exports"),
         sep,
     )
+    wh.commit(run_id)
     counts = [(spec.name, staged[spec.name].count()) for spec in PUBLISHED_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -224,7 +239,9 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
 
 def _load_one(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     source = read_sources(spark, root)[spec.name]
-    return Warehouse(spark, fresh_dir(spark, "load")).stage("load", spec.name, load(source, spec))
+    staged = Warehouse(spark, fresh_dir(spark, "load")).stage("load", spec.name, load(source, spec))
+    report_repeated_keys(staged, spec)
+    return staged
 
 
 def run_load_businesses(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +273,7 @@ def run_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def run_enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
     shaped = read_sources(spark, root)
     specs = (BUSINESSES, USERS, REVIEWS, DEMOGRAPHICS, TAX_CLIMATE)
-    return constraints.violation_report([(s, shaped[s.name]) for s in specs])
+    return constraints.passing_report([(s, shaped[s.name]) for s in specs])
 
 
 def run_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:

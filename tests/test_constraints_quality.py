@@ -85,3 +85,13 @@ def test_reviews_shape_keeps_text_exactly(spark):
     )
     row = shape_reviews(raw).collect()[0]
     assert row.stars == 4.0 and row.text == "  lead\nline, \"q\" é 😀"
+
+
+def test_the_constraint_report_fails_a_load_that_breaks_a_rule(spark):
+    from civitas.operators.constraints import ConstraintViolation, passing_report
+    from civitas.schemas import TAX_CLIMATE
+
+    row = lambda state: spark.createDataFrame([(state, *[1] * (len(TAX_CLIMATE.columns) - 1))], TAX_CLIMATE.schema)
+    assert passing_report([(TAX_CLIMATE, row("Ohio"))]).where("violations > 0").count() == 0
+    with pytest.raises(ConstraintViolation, match="state not_null: 1"):
+        passing_report([(TAX_CLIMATE, row(None))])

@@ -21,10 +21,10 @@ def test_refresh_publishes_seven_tables_and_two_exports(spark, tmp_path):
     assert list(counts) == [s.name for s in PUBLISHED_TABLES]
     assert counts["state_summary"] == run_state_summary(spark, root).count()
     assert counts["city_summary"] == run_city_summary(spark, root).count()
-    exported = warehouse.read_export(spark, out, STATE_SUMMARY)
+    exported = warehouse.Warehouse(spark, out).export(STATE_SUMMARY)
     expected = run_state_summary(spark, root)
     assert exported.exceptAll(expected).count() == 0 and expected.exceptAll(exported).count() == 0
-    assert warehouse.read_export(spark, out, CITY_SUMMARY).count() == counts["city_summary"]
+    assert warehouse.Warehouse(spark, out).export(CITY_SUMMARY).count() == counts["city_summary"]
 
 
 def test_running_twice_equals_running_once(spark, tmp_path):
@@ -33,7 +33,7 @@ def test_running_twice_equals_running_once(spark, tmp_path):
     once = _published(spark, out)
     warehouse.full_refresh(spark, root, out)
     assert _published(spark, out) == once
-    assert warehouse.read_export(spark, out, STATE_SUMMARY).count() == len(once["state_summary"])
+    assert warehouse.Warehouse(spark, out).export(STATE_SUMMARY).count() == len(once["state_summary"])
 
 
 def _copy_sources(spark, root, target, broken: str | None = None):
@@ -53,11 +53,11 @@ def test_failed_run_leaves_earlier_outputs_intact(spark, tmp_path, broken, error
     _copy_sources(spark, data_dir("odd"), bad, broken=broken)
     warehouse.full_refresh(spark, good, out)
     before = _published(spark, out)
-    exported = sorted(map(tuple, warehouse.read_export(spark, out, CITY_SUMMARY).collect()), key=str)
+    exported = sorted(map(tuple, warehouse.Warehouse(spark, out).export(CITY_SUMMARY).collect()), key=str)
     with pytest.raises(error):
         warehouse.full_refresh(spark, bad, out)
     assert _published(spark, out) == before
-    assert sorted(map(tuple, warehouse.read_export(spark, out, CITY_SUMMARY).collect()), key=str) == exported
+    assert sorted(map(tuple, warehouse.Warehouse(spark, out).export(CITY_SUMMARY).collect()), key=str) == exported
     assert len(warehouse.Warehouse(spark, out).abandoned_runs()) == 1
 
 
@@ -72,5 +72,24 @@ def test_restart_after_a_stopped_run(spark, tmp_path):
     restarted = warehouse.full_refresh(spark, root, out).collect()
     assert restarted == warehouse.full_refresh(spark, root, clean).collect()
     assert _published(spark, out) == _published(spark, clean)
-    a, b = warehouse.read_export(spark, out, STATE_SUMMARY), warehouse.read_export(spark, clean, STATE_SUMMARY)
+    a, b = warehouse.Warehouse(spark, out).export(STATE_SUMMARY), warehouse.Warehouse(spark, clean).export(STATE_SUMMARY)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_failed_export_changes_nothing(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "wh")
+    warehouse.full_refresh(spark, data_dir("sf0.001"), out)
+    tables, wh = _published(spark, out), warehouse.Warehouse(spark, out)
+    exports = [wh.export(spec).collect() for spec in (STATE_SUMMARY, CITY_SUMMARY)]
+    export = warehouse.export_table
+
+    def fail_on_cities(df, path, sep=","):
+        if path.endswith(CITY_SUMMARY.name):
+            raise OSError("made-up failure")
+        return export(df, path, sep)
+
+    monkeypatch.setattr(warehouse, "export_table", fail_on_cities)
+    with pytest.raises(OSError):
+        warehouse.full_refresh(spark, data_dir("odd"), out)
+    assert _published(spark, out) == tables
+    assert [wh.export(spec).collect() for spec in (STATE_SUMMARY, CITY_SUMMARY)] == exports
