@@ -44,7 +44,7 @@ def business_features(business_records: DataFrame, demographics: DataFrame, tax_
     city_measures = demographics.groupBy("state_code", "city").agg(
         F.avg("median_age").alias("median_age"),
         F.avg("average_household_size").alias("household_size"),
-        (F.max("foreign_born") / F.max("total_population")).alias("foreign_share"),
+        F.try_divide(F.max("foreign_born"), F.max("total_population")).alias("foreign_share"),
     )
     ranks = tax_ranks.groupBy("state").agg(
         F.max("overall_rank").alias("overall_rank"), F.max("corporate_tax_rank").alias("corporate_tax_rank"),

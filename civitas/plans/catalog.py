@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civitas.plans.summaries import run_state_summary
@@ -34,8 +37,8 @@ def insert_select(df: DataFrame, spec: TableSpec) -> None:
 
 
 def run_publish_state_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Recreate the state_summary catalog table in the shared folder and insert the summary by name."""
-    drop_table(spark, STATE_SUMMARY.name)
-    create_table(spark, STATE_SUMMARY, location=fresh_dir(spark, "catalog"))
-    insert_select(run_state_summary(spark, root), STATE_SUMMARY)
-    return spark.table(STATE_SUMMARY.name)
+    """Create a catalog table of its own name in the shared folder and insert the state summary by column name."""
+    spec = replace(STATE_SUMMARY, name=f"{STATE_SUMMARY.name}_{uuid.uuid4().hex}")
+    create_table(spark, spec, location=fresh_dir(spark, "catalog"))
+    insert_select(run_state_summary(spark, root), spec)
+    return spark.table(spec.name)

@@ -1,53 +1,34 @@
 """Tables embedded in stored web pages.
 
-Tables, rows and cells are located with regular expressions over the page
-text (flat tables with closed tags, as the tax-index pages use); cell markup
-is then cleaned to text. Each page is processed within its own row, so the job
-runs as a single map stage with no shuffle.
+Each page is parsed within its own row, so the job runs as a single map stage
+with no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civitas.functions.html_text import cell_texts
+from civitas.functions.html_text import page_tables
 from civitas.schemas import RANK_COLUMNS, TAX_CLIMATE
 from civitas.session import fresh_dir
 from civitas.sources import tables
 from civitas.sources.csv import read_csv, write_csv
 
-TABLE_PATTERN = r"(?is)<table\b.*?</table>"
-ROW_PATTERN = r"(?is)<tr\b.*?</tr>"
-CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
-
-
 def html_tables(pages: DataFrame) -> DataFrame:
     """Every row of every table of every page: page_id, table_idx, row_idx (1-based) and cell texts."""
-    found = pages.select("page_id", F.posexplode(F.regexp_extract_all("html", F.lit(TABLE_PATTERN), 0)).alias("t", "table"))
-    rows = found.select(
-        "page_id", "t", F.posexplode(F.regexp_extract_all("table", F.lit(ROW_PATTERN), 0)).alias("r", "row")
-    )
+    found = pages.select("page_id", F.posexplode(page_tables("html")).alias("t", "rows"))
+    rows = found.select("page_id", "t", F.posexplode("rows").alias("r", "cells"))
     return rows.select(
-        "page_id",
-        (F.col("t") + 1).cast("int").alias("table_idx"),
-        (F.col("r") + 1).cast("int").alias("row_idx"),
-        cell_texts(F.regexp_extract_all("row", F.lit(CELL_PATTERN), 1)).alias("cells"),
+        "page_id", (F.col("t") + 1).cast("int").alias("table_idx"), (F.col("r") + 1).cast("int").alias("row_idx"), "cells"
     )
 
 
 def rank_rows(pages: DataFrame, drop_trailing: int = 1) -> DataFrame:
     """The first table of each page as rank rows: the header row and ``drop_trailing`` note rows
     removed, the seven cells taken by position, ranks as integers."""
-    first = pages.select("page_id", F.get(F.regexp_extract_all("html", F.lit(TABLE_PATTERN), 0), 0).alias("table"))
-    rows = first.where(F.col("table").isNotNull()).select(
-        "page_id", F.regexp_extract_all("table", F.lit(ROW_PATTERN), 0).alias("rows")
-    )
+    rows = pages.select("page_id", F.get(page_tables("html"), 0).alias("rows"))
     body = rows.select("page_id", F.slice("rows", 2, F.greatest(F.size("rows") - 1 - drop_trailing, F.lit(0))).alias("rows"))
-    exploded = body.select("page_id", F.posexplode("rows").alias("i", "row"))
-    cells = exploded.select(
-        "page_id", (F.col("i") + 1).cast("int").alias("row_idx"),
-        cell_texts(F.regexp_extract_all("row", F.lit(CELL_PATTERN), 1)).alias("c"),
-    )
+    cells = body.select("page_id", F.posexplode("rows").alias("i", "c")).withColumn("row_idx", (F.col("i") + 1).cast("int"))
     return cells.select(
         "page_id", "row_idx",
         F.get("c", 0).alias("state"),

@@ -34,3 +34,15 @@ def test_rank_rows_drop_header_and_note(pages):
     rows = rank_rows(pages).orderBy("page_id", "row_idx").collect()
     assert [(r.page_id, r.row_idx, r.state, r.overall_rank, r.unemployment_insurance_tax_rank) for r in rows] == [
         (1, 1, "North Dakota", 2, 7), (1, 2, "A & B", 1, 1)]
+
+
+def test_missing_end_tags_and_nested_tables_lose_no_row(spark):
+    # Made-up pages: no end tags at all, a table within a cell, and no page.
+    pages = spark.createDataFrame([
+        (1, "<table><tr><th>a<th>b<tr><td>1<td>2"),
+        (2, "<table><tr><td>x<table><tr><td>in</td></tr></table></td><td>y</td></tr><tr><td>z</td></tr></table>"),
+        (3, None),
+    ], "page_id bigint, html string")
+    assert sorted((r.page_id, r.table_idx, r.row_idx, r.cells) for r in html_tables(pages).collect()) == [
+        (1, 1, 1, ["a", "b"]), (1, 1, 2, ["1", "2"]),
+        (2, 1, 1, ["xin", "y"]), (2, 1, 2, ["z"]), (2, 2, 1, ["in"])]
