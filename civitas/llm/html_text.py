@@ -1,17 +1,18 @@
 """Main text of web pages by consensus: pages of one host agree on where their articles stand.
 
-Each page's blocks of text score the containers around them. A page votes for the innermost
-container that holds nearly all of its running text, named by tags and classes without numbers.
-Spark counts the votes of each host, and every page is extracted again from the winning path.
+Each page votes for the innermost container that holds all of its article: running text and
+main headings outside of page furniture. Containers are named by tags and classes without numbers.
+Spark counts the votes of each host, and every page is extracted again from the winning path,
+or from its own container where that path would miss a part of its article.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -40,8 +41,9 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu modal "
     "nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Share of a page's running text that the container it votes for must hold.
-NEARLY_ALL = 0.8
+#: Headings that belong to an article even if all of their text is a link.
+HEADING = re.compile(r">h[12](?:[.>]|\Z)")
+WORD = re.compile(r"\w")
 
 
 @lru_cache(maxsize=10_000)
@@ -59,22 +61,25 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
     # Open elements: tag, path, furniture.
     stack: list[tuple[str, str, bool]] = [("", "", False)]
     parts: list[str] = []
-    owner, running, links, at = "", 0, 0, 0
+    unlinked: list[str] = []
+    owner, links, at = "", False, 0
 
     def flush() -> None:
-        nonlocal running
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            blocks.append((owner, text, running))
+            # Signs between links, such as bars and dots, are no running text.
+            running = html.unescape("".join(unlinked))
+            blocks.append((owner, text, len(running) if WORD.search(running) else 0))
         parts.clear()
-        running = 0
+        unlinked.clear()
 
     def add(text: str) -> None:
-        nonlocal owner, running
+        nonlocal owner
         if text and not stack[-1][2]:
             if not parts:
                 owner = next(path for tag, path, _ in reversed(stack) if tag not in INLINE)
             parts.append(text)
-            running += 0 if links else len(text)
+            if not links:
+                unlinked.append(text)
 
     for match in MARKUP.finditer(page):
         add(page[at : match.start()])
@@ -107,21 +112,25 @@ def _holds(path: str, block: str) -> bool:
     return block == path or block.startswith(path + ">")
 
 
+def _article(blocks: list[tuple[str, str, int]]) -> set[str]:
+    """The paths of all blocks that belong to the article: those with running text, and main headings."""
+    return {path for path, _, running in blocks if running or HEADING.search(path)}
+
+
 def main_container(blocks: list[tuple[str, str, int]]) -> str:
-    """The path of the innermost container that holds nearly all running text; empty if there is none."""
-    held: dict[str, int] = defaultdict(int)
-    for path, _, running in blocks:
-        # A block's own element, such as a paragraph, is no container.
-        while (path := path.rpartition(">")[0]):
-            held[path] += running
-    most = max(held.values(), default=0)
-    return max((p for p, n in held.items() if most and n >= NEARLY_ALL * most), key=lambda p: (p.count(">"), held[p], p), default="")
+    """The path of the innermost container that holds the whole article; empty if only the page does."""
+    article = _article(blocks)
+    shared = ">".join(commonprefix([path.split(">") for path in article]))
+    # A block's own element, such as a paragraph, is no container unless other blocks are in it.
+    return shared.rpartition(">")[0] if article == {shared} else shared
 
 
 def main_text(page: str, path: str | None) -> str:
-    """The text below ``path``, or below the page's own main container if the page hasn't that path."""
+    """The text below ``path``, or below the page's own main container if ``path`` misses a part of the article."""
     blocks = text_blocks(page)
-    found = [text for block, text, _ in blocks if _holds(path, block)] if path else []
+    found = []
+    if path and all(_holds(path, block) for block in _article(blocks)):
+        found = [text for block, text, _ in blocks if _holds(path, block)]
     if not found:
         own = main_container(blocks)
         found = [text for block, text, _ in blocks if not own or _holds(own, block)]

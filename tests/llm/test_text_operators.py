@@ -142,6 +142,20 @@ def test_main_text_of_pages(spark):
     assert [found[i].text for i in (3, 4, 5)] == ["", "", "plain <text"] and found[5].n_chars == 11
 
 
+def test_main_text_holds_the_whole_article(spark):
+    # Made-up pages: a heading and a lead beside the body, and one page with half of its article in another section.
+    body = "<p>" + "A long story. " * 40 + "</p>"
+    usual = f"<body><ul><li><a href='/'>Home</a> | <a href='/b'>More</a></ul><article><h1><a href='#'>Title</a></h1><p>Lead</p><div class=body>{body}</div></article></body>"
+    plain = f"<body><article><div class=body>{body}{body}</div></article></body>"
+    parted = f"<body><article><div class=body>{body}</div><section>{body}<p>End</p></section></article></body>"
+    story = ("A long story. " * 40).strip()
+    pages = {**{i: ("a", usual) for i in range(3)}, **{i: ("b", plain) for i in range(3, 6)}, 6: ("b", parted)}
+    rows = [(i, f"https://{host}.example/{i}", page) for i, (host, page) in pages.items()]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == f"Title Lead {story}"
+    assert found[3] == f"{story} {story}" and found[6] == f"{story} {story} End"
+
+
 def test_segments_are_maximal():
     assert segments(np.array([0, 1, 50]), np.array([2.0, 1.0, 2.0]), 0.1) == [(0, 1, 3.0), (50, 50, pytest.approx(2.0))]
     assert segments(np.array([0, 3]), np.array([2.0, 2.0]), 0.1) == [(0, 3, pytest.approx(3.8))]
