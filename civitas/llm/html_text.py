@@ -35,47 +35,101 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open one of the same kind.
 REPEATED = frozenset("p li dt dd tr td th option".split())
-#: Elements that hold no part of an article.
+#: Elements that hold no part of an article, unless most of a page's text is in them.
 FURNITURE = frozenset("nav header footer aside form menu dialog button select head".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu modal "
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs footer header menu modal "
     "nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of text by others than the author, which may be longer than the article.
+FOREIGN_NAMES = frozenset("comment comments cookie cookies disqus".split())
+#: Words that a name of furniture may have besides: ``site-footer`` is furniture, ``no-sidebar`` isn't.
+PLACE_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons col column container desktop dropdown entry fixed form global google group inner item items "
+    "left links list main mobile outer page post posts primary right secondary section site slot sticky sub text thread top unit wrap wrapper".split()
+)
+#: Elements that are never furniture themselves.
+CONTENT = frozenset("html body main article".split())
+IN_ARTICLE = re.compile(r">(main|article)(?=[.>]|\Z)")
 #: Headings that belong to an article even if all of their text is a link.
 HEADING = re.compile(r">h[12](?:[.>]|\Z)")
 WORD = re.compile(r"\w")
 
 
+def _named(name: str) -> str:
+    """What a whole class, id or role says of its element: ``foreign``, ``header``, ``furniture`` or nothing."""
+    words = {word for word in re.split(r"[\W\d_]+", name) if len(word) > 1}
+    special = words - PLACE_NAMES
+    if not special or not special <= FURNITURE_NAMES | FOREIGN_NAMES:
+        return ""
+    if special & FOREIGN_NAMES:
+        return "foreign"
+    if special == {"header"}:
+        return "" if words & {"article", "entry", "page", "post"} else "header"
+    return "furniture"
+
+
 @lru_cache(maxsize=10_000)
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """The general name of an element, such as ``div.post``, and whether it is page furniture."""
+def _element(tag: str, attributes: str) -> tuple[str, str]:
+    """The general name of an element, such as ``div.post``, and its kind of page furniture, if it is any."""
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMES.finditer(attributes)}
     classes = sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").split()} - {""})
-    words = set(re.split(r"[^a-z]+", " ".join(found.values())))
-    return ".".join([tag, *classes]), tag in FURNITURE or bool(words & FURNITURE_NAMES)
+    kinds = {_named(name) for names in found.values() for name in names.split()}
+    if tag in FURNITURE:
+        kinds.add("header" if tag == "header" else "furniture")
+    kind = next((k for k in ("foreign", "furniture", "header") if k in kinds and tag not in CONTENT), "")
+    return ".".join([tag, *classes]), kind
+
+
+def _outside_furniture(blocks: list[tuple[str, str, int, int]], around: list[int]) -> list[tuple[str, str, int]]:
+    """The ``blocks`` that aren't in furniture; each has the number of the innermost element named so, or 0.
+
+    ``around`` has the next such element around each. One that holds most running text is no furniture, unless
+    the page has its article elsewhere.
+    """
+    # How well the text in each such element, and outside of all, is marked as an article: 2 in an article, 1 in a main part.
+    held, marked = [0] * len(around), [0] * len(around)
+    for path, _, running, at in blocks:
+        mark = max((1 + (tag == "article") for tag in IN_ARTICLE.findall(path)), default=0) if running else 0
+        if not at:
+            marked[0] = max(marked[0], mark)
+        while at:
+            held[at] += running
+            marked[at] = max(marked[at], mark)
+            at = around[at]
+    most = sum(running for _, _, running, _ in blocks) / 2
+    dropped = [False] * len(around)
+    for i in range(1, len(around)):
+        dropped[i] = dropped[around[i]] or held[i] <= most or marked[i] < marked[0]
+    return [(path, text, running) for path, text, running, at in blocks if not dropped[at]]
 
 
 def text_blocks(page: str) -> list[tuple[str, str, int]]:
     """The blocks of text of ``page`` outside of page furniture: path, text, and characters outside of links."""
-    blocks: list[tuple[str, str, int]] = []
-    # Open elements: tag, path, furniture.
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    blocks: list[tuple[str, str, int, int]] = []
+    # Elements named like furniture, each as the number of the one around it.
+    around = [0]
+    # Open elements: tag, path, number of the innermost element named like furniture; -1 in foreign text.
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
     parts: list[str] = []
     unlinked: list[str] = []
-    owner, links, at = "", False, 0
+    owner, inside, links, at = "", 0, False, 0
 
     def flush() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
             # Signs between links, such as bars and dots, are no running text.
             running = html.unescape("".join(unlinked))
-            blocks.append((owner, text, len(running) if WORD.search(running) else 0))
+            blocks.append((owner, text, len(running) if WORD.search(running) else 0, inside))
         parts.clear()
         unlinked.clear()
 
     def add(text: str) -> None:
-        nonlocal owner
-        if text and not stack[-1][2]:
+        nonlocal owner, inside
+        if text and stack[-1][2] >= 0:
+            if stack[-1][2] != inside:
+                flush()
             if not parts:
+                inside = stack[-1][2]
                 owner = next(path for tag, path, _ in reversed(stack) if tag not in INLINE)
             parts.append(text)
             if not links:
@@ -100,12 +154,18 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
                 if stack[depth][0] == tag:
                     del stack[depth:]
-            name, furniture = _element(tag, match[4])
-            stack.append((tag, f"{stack[-1][1]}>{name}", furniture or stack[-1][2]))
+            name, kind = _element(tag, match[4])
+            _, path, number = stack[-1]
+            if kind == "foreign":
+                number = -1
+            elif kind and number >= 0 and not (kind == "header" and IN_ARTICLE.search(path)):
+                around.append(number)
+                number = len(around) - 1
+            stack.append((tag, f"{path}>{name}", number))
         links = any(t == "a" for t, _, _ in stack[-3:])
     add(page[at:])
     flush()
-    return blocks
+    return _outside_furniture(blocks, around)
 
 
 def _holds(path: str, block: str) -> bool:
@@ -154,7 +214,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Returns one row for each row: ``page_id``, ``url``, ``text`` and ``n_chars``. Blocks are joined
     by one space, as is white space within them. Page furniture never counts: menus, headers,
-    footers, sidebars, notices, adverts, forms and comments. A null or empty page gives an
+    footers, sidebars, notices, adverts, forms and comments. An article's own header belongs to it,
+    and so does what is named like furniture but holds most of the page's running text. A null or empty page gives an
     empty text; pages without a host vote together; repeated rows each vote.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from civitas.llm.bpe import default_vocabulary, encode_documents
 from civitas.llm.decontamination import find_contamination
-from civitas.llm.html_text import extract_main_text
+from civitas.llm.html_text import extract_main_text, main_text
 from civitas.llm.licenses import scan_licenses
 from civitas.llm.quality import clean_documents, judge_documents
 from civitas.llm.shards import assign_shards, jump_hash
@@ -156,6 +156,23 @@ def test_main_text_holds_the_whole_article(spark):
     assert found[3] == f"{story} {story}" and found[6] == f"{story} {story} End"
 
 
+def test_only_page_furniture_is_dropped():
+    # Made-up pages.
+    story = "<h1>Title</h1><p>A story of some length.</p>"
+    menu = "<div class='site-nav'>Go to <a href='/'>Home</a></div>"
+    for page in (
+        f"<body class='has-sidebar'>{menu}{story}</body>",
+        f"<body>{menu}<div class='content no-sidebar'>{story}</div></body>",
+        f"<body><form id=all>{menu}{story}<div class='comment-list'>{'<p>A view of a reader.</p>' * 9}</div></form></body>",
+        f"<body>{menu}<div class='widget'>{story}</div><div class='ad-slot'>Buy</div></body>",
+        f"<body>{menu}<article class='post related'><header><h1>Title</h1></header><p>A story of some length.</p></article></body>",
+        f"<body>{menu}<main><article>{story}</article><aside>{'Other news of the day. ' * 9}</aside></main></body>",
+        f"<head><title>T</title><body>{menu}{story}</body>",
+        f"<body>{menu}<h1>Title</h1><p>A story <span class='share'>Share</span>of some length.</p></body>",
+    ):
+        assert main_text(page, None) == "Title A story of some length.", page
+
+
 def test_segments_are_maximal():
     assert segments(np.array([0, 1, 50]), np.array([2.0, 1.0, 2.0]), 0.1) == [(0, 1, 3.0), (50, 50, pytest.approx(2.0))]
     assert segments(np.array([0, 3]), np.array([2.0, 2.0]), 0.1) == [(0, 3, pytest.approx(3.8))]
