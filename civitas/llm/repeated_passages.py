@@ -9,6 +9,10 @@ passages together; here only text that may repeat is sorted, in parts that need
    their first document, and contexts are dealt out by anchor: equal passages meet.
 3. In each part, a difference-cover suffix array sorts all suffixes of its contexts. Equal
    passages are neighbours there, and their earliest document is known.
+
+Where a passage of many documents ends, each goes on in its own way, so one anchor can have as many
+contexts as there are documents. Parts with such an anchor aren't sorted in one task: Spark
+aggregates the first document of each of their passages by hash.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ PASSAGE = 50
 RUN = 20
 #: Anchors that a task compares among themselves before it asks other tasks about the rest.
 ANCHORS_AT_ONCE = 500_000
+#: Contexts that any part may have beyond twice the mean before its passages are dealt out one by one.
+ROOM = 200
 
 
 def _codes(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -249,6 +255,42 @@ def _earlier(table: pa.Table) -> pa.Table:
     return pa.table({"content": content, "first": docs, "every": (np.int64(1) << (lengths - PASSAGE + 1)) - 1, "early": bits})
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each passage of each context: its hash, and its place as a bit."""
+    for batch in batches:
+        content, first = (batch.column(name).to_numpy() for name in ("content", "first"))
+        for group in text_groups(batch.column("context")):
+            n = np.diff(group.bounds) - PASSAGE + 1
+            row = np.repeat(np.arange(len(group)), n)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            start = group.bounds[row] + place
+            hashes = span_hashes(group.data, start, start + PASSAGE, False).view(np.int64)
+            columns = (content[group.first + row], first[group.first + row], hashes, np.int64(1) << place)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["content", "first", "passage", "bit"])
+
+
+def _earlier_by_passage(contexts: DataFrame) -> DataFrame:
+    """What :func:`_earlier` finds, for any number of contexts with one anchor: no task needs all of them."""
+    passages = contexts.select("content", "first", "context").mapInArrow(_passages, "content long, first long, passage long, bit long")
+    # Joined by document, too, so that a passage of many documents is no hot key.
+    new = passages.groupBy("passage").agg(F.min("first").alias("first")).withColumn("new", F.lit(True))
+    bits = passages.join(new, ["passage", "first"], "left").groupBy("content").agg(
+        F.min("first").alias("first"), F.bit_or("bit").alias("every"), F.bit_or(F.when(F.col("new"), F.col("bit")).otherwise(F.lit(0))).alias("new")
+    )
+    return bits.select("content", "first", "every", F.col("every").bitwiseAND(F.bitwise_not("new")).alias("early"))
+
+
+def _earlier_passages(contexts: DataFrame, parts: int) -> DataFrame:
+    """The passages of all ``contexts``, and those that an earlier document has; see :func:`_earlier`."""
+    part = F.pmod("anchor", F.lit(parts))
+    sizes = {row.part: row.n for row in contexts.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+    crowded = [i for i, n in sizes.items() if n > ROOM + 2 * sum(sizes.values()) / parts]
+    sort = lambda rows: rows.groupBy(part.alias("part")).applyInArrow(_earlier, "content long, first long, every long, early long")
+    if not crowded:
+        return sort(contexts)
+    return sort(contexts.where(~part.isin(crowded))).unionByName(_earlier_by_passage(contexts.where(part.isin(crowded))))
+
+
 def _compressed(rows: DataFrame) -> DataFrame:
     """``rows`` with their ``text`` as compressed bytes, to be shuffled."""
 
@@ -306,8 +348,7 @@ def _with_repeats(documents: DataFrame) -> DataFrame:
     shared = asked.groupBy("part").applyInArrow(_answer, "kind long, hashes binary").groupBy("kind").agg(F.collect_list("hashes").alias("hashes"))
     found = _compressed(texts).join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts, "kind long, doc_id long, start int, content long, first long, anchor long, context binary")
     found = staged(found, "contexts")
-    contexts = found.where("context is not null").select("content", "first", "anchor", "context")
-    earlier = contexts.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInArrow(_earlier, "content long, first long, every long, early long")
+    earlier = _earlier_passages(found.where("first is not null").select("content", "first", "anchor", "context"), parts)
     # A later document repeats all passages of a context; its first document only those that others had before.
     bits = F.when(F.col("doc_id") > F.col("first"), F.col("every")).otherwise(F.col("early"))
     repeated = found.where("kind is not null").select("kind", "doc_id", "start", "content").join(earlier, "content").select("kind", "start", bits.alias("bits")).where("bits != 0")

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from civitas.llm import repeated_passages
 from civitas.llm.components import connected_components
 from civitas.llm.near_duplicates import Similarity, near_duplicates
 from civitas.llm.repeated_passages import remove_repeated_passages, suffix_array, without_repeated_passages
@@ -64,8 +65,8 @@ def test_suffix_array():
         assert suffix_array(text).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    texts = made_up_texts()
+def without_repeats(texts):
+    """Bytes, removed bytes, removed runs and remaining bytes of each text."""
     seen, expected = {}, []
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -75,6 +76,12 @@ def test_repeated_passages_equal_brute_force(spark):
                 removed[at : at + 50] = [True] * 50
         spans = sum(r and not before for r, before in zip(removed, [False, *removed]))
         expected.append((len(data), sum(removed), spans, bytes(c for c, r in zip(data, removed) if not r)))
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    texts = made_up_texts()
+    expected = without_repeats(texts)
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(frame(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == expected
     cut = without_repeated_passages(frame(spark, texts))
@@ -82,6 +89,23 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {i: t for i, (*_, kept) in enumerate(expected) if (t := kept.decode(errors="ignore")).strip()}
 
 
+def test_a_passage_of_many_documents_is_not_sorted_in_one_task(spark, monkeypatch):
+    # Made-up texts that share a passage and differ before and after it; some go on alike.
+    rnd = random.Random(7)
+    own = lambda: "".join(rnd.choice("abcdefgh ") for _ in range(60))
+    shared, ends = own() + own(), [own() for _ in range(40)]
+    texts = [own() + shared + (ends[i % 40] if i % 3 else "") + own() for i in range(1500)]
+    sort = repeated_passages._earlier
+
+    def sort_few(table):
+        assert table.num_rows < 700
+        return sort(table)
+
+    monkeypatch.setattr(repeated_passages, "_earlier", sort_few)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(frame(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == without_repeats(texts)
+
+
 def test_no_documents(spark):
     none = frame(spark, ["x"]).limit(0)
     assert near_duplicates(none).count() == 0 and remove_repeated_passages(none).count() == 0
