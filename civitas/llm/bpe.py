@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,6 +26,8 @@ from civitas.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.json"
 #: How the tokenizer cuts a text into words: contractions, letters, numbers, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for ASCII text, where the standard library's faster patterns can say it.
+ASCII_WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t\n\v\f\rA-Za-z0-9]+|[ \t\n\v\f\r]+(?![^ \t\n\v\f\r])|[ \t\n\v\f\r]+")
 #: Most words that a Python process remembers; then it starts afresh.
 REMEMBERED = 400_000
 #: Longer words aren't remembered.
@@ -153,20 +156,28 @@ class Encoder:
         self.tokens, self.starts = np.empty(0, np.int64), np.zeros(1, np.int64)
 
     def _words(self, text: str) -> list[str]:
+        find = (ASCII_WORD if text.isascii() else WORD).findall
         if self.special is None or not any(s in text for s in self.vocabulary.special):
-            return WORD.findall(text)
+            return find(text)
         words = []
         for piece in self.special.split(text):
-            words += [piece] if piece in self.vocabulary.special else WORD.findall(piece)
+            words += [piece] if piece in self.vocabulary.special else find(piece)
         return words
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w not in self.vocabulary.special]
-        tokens, lengths = self.vocabulary.encode_words([w.encode() for w in plain]) if plain else (np.empty(0, np.int64), np.empty(0, np.int64))
         special = [w for w in words if w in self.vocabulary.special]
-        tokens = np.concatenate([self.tokens, tokens, np.array([self.vocabulary.special[w] for w in special], np.int64)])
-        self.number.update(zip(plain + special, range(len(self.number), len(self.number) + len(words))))
-        self.tokens, self.starts = tokens, np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.append(lengths, np.ones(len(special), np.int64)))])
+        plain = sorted((w for w in words if w not in self.vocabulary.special), key=len)
+        tokens, lengths = self.vocabulary.encode_words([w.encode() for w in plain]) if plain else (np.empty(0, np.int64), np.empty(0, np.int64))
+        tokens = np.concatenate([self.tokens, np.array([self.vocabulary.special[w] for w in special], np.int64), tokens])
+        self.number.update(zip(special + plain, range(len(self.number), len(self.number) + len(words))))
+        self.tokens, self.starts = tokens, np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.append(np.ones(len(special), np.int64), lengths))])
+
+    def _drop(self, words: list[str]) -> None:
+        """Forget the words learnt last."""
+        for word in words:
+            del self.number[word]
+        self.starts = self.starts[: len(self.number) + 1]
+        self.tokens = self.tokens[: self.starts[-1]]
 
     def encode(self, group: TextGroup) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts in a row, and where each text's begin; one entry more than texts."""
@@ -183,8 +194,8 @@ class Encoder:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         bounds = ends[np.concatenate([[0], np.cumsum([len(t) for t in texts])])]
         tokens = gather(self.tokens, starts, lengths)
-        if any(len(w) > SHORT for w in new):
-            self._forget()
+        # The longest words come last, so that they can go again.
+        self._drop([w for w in new if len(w) > SHORT and w not in self.vocabulary.special])
         return tokens, bounds
 
 
