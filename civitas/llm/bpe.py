@@ -14,20 +14,26 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from civitas.llm.texts import TextGroup, text_groups
 from civitas.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
-#: How the tokenizer cuts a text into words: contractions, letters, numbers, other signs, white space.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: The same for ASCII text, where the standard library's faster patterns can say it.
-ASCII_WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t\n\v\f\rA-Za-z0-9]+|[ \t\n\v\f\r]+(?![^ \t\n\v\f\r])|[ \t\n\v\f\r]+")
+#: Signs that count as white space.
+SPACE = r" \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The first signs of Unicode, which take at most three bytes; a fourth makes the first byte ``FOUR_BYTES`` or more.
+FREQUENT = 0x10000
+#: No sign from here on is a letter or a number.
+WRITING = 0x40000
+FOUR_BYTES = 0xF0
 #: Most words that a Python process remembers; then it starts afresh.
 REMEMBERED = 400_000
 #: Longer words aren't remembered.
@@ -41,6 +47,22 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+@cache
+def word_pattern(n_signs: int) -> re.Pattern:
+    """How the tokenizer cuts a text into words: contractions, letters, numbers, other signs, white space.
+
+    Letters and numbers are listed as ranges of signs, up to ``n_signs``: those that the tokenizer's own
+    library takes for such, as editions of Unicode differ. Below ``FREQUENT`` the pattern
+    looks signs up in a table; with more signs it is several times slower.
+    """
+    signs = "".join(chr(i) for i in range(n_signs) if not 0xD800 <= i < 0xE000)
+    runs = (Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True).pre_tokenize_str(signs) for kind in "LN")
+    letters, numbers = ("".join(rf"\U{ord(run[0]):08x}-\U{ord(run[-1]):08x}" for run, _ in kind) for kind in runs)
+    return re.compile(
+        rf"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACE}{letters}{numbers}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+    )
+
+
 def _byte_of_sign() -> dict[str, int]:
     """The printable sign that stands for each byte in a vocabulary file.
 
@@ -147,7 +169,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
+        self.special = re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
         self._forget()
 
     def _forget(self) -> None:
@@ -155,8 +177,9 @@ class Encoder:
         self.number: dict[str, int] = {}
         self.tokens, self.starts = np.empty(0, np.int64), np.zeros(1, np.int64)
 
-    def _words(self, text: str) -> list[str]:
-        find = (ASCII_WORD if text.isascii() else WORD).findall
+    def _words(self, data: np.ndarray) -> list[str]:
+        text = data.tobytes().decode()
+        find = word_pattern(FREQUENT if data.max(initial=0) < FOUR_BYTES else WRITING).findall
         if self.special is None or not any(s in text for s in self.vocabulary.special):
             return find(text)
         words = []
@@ -183,12 +206,14 @@ class Encoder:
         """All tokens of the texts in a row, and where each text's begin; one entry more than texts."""
         if len(self.number) > REMEMBERED:
             self._forget()
-        data = group.data.tobytes()
-        texts = [self._words(data[a:b].decode()) for a, b in zip(group.bounds[:-1], group.bounds[1:])]
-        words = [w for text in texts for w in text]
-        if new := set(words) - self.number.keys():
+        texts = [self._words(group.data[a:b]) for a, b in zip(group.bounds[:-1], group.bounds[1:])]
+        words = list(chain.from_iterable(texts))
+        numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(numbers < 0)
+        new = {words[i] for i in unknown}
+        if new:
             self._learn(list(new))
-        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+            numbers[unknown] = [self.number[words[i]] for i in unknown]
         starts = self.starts[numbers]
         lengths = self.starts[numbers + 1] - starts
         ends = np.concatenate([[0], np.cumsum(lengths)])
