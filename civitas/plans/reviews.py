@@ -33,11 +33,16 @@ def current_reviews(deliveries: DataFrame, *columns: str) -> DataFrame:
     return latest_deliveries(deliveries, [c for c in cols if c != "review_id"])
 
 
+def counted_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Deliveries as rows to merge: the nine review columns, ``landed_at`` and ``deliveries``, which is 1."""
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEWS.schema.fields]
+    return deliveries.select(*typed, "landed_at", F.lit(1).cast("long").alias("deliveries"))
+
+
 def merge_review_deliveries(deliveries: DataFrame) -> DataFrame:
     """The current reviews table: the nine review columns and landed_at of each review's latest
     delivery, and the number of deliveries seen."""
-    typed = deliveries.select(*[F.col(c) for c in REVIEWS.columns], "landed_at", F.lit(1).cast("long").alias("deliveries"))
-    return merge_into(None, typed)
+    return merge_into(None, counted_deliveries(deliveries))
 
 
 def merge_into(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -309,10 +314,6 @@ def _users(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, tables.REVIEWER_RECORDS)
 
 
-def run_merge_review_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return merge_review_deliveries(_reviews(spark, root))
-
-
 def run_business_review_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return business_review_reconciliation(_businesses(spark, root), _reviews(spark, root))
 

@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from civitas.operators import constraints, quality
 from civitas.plans import summaries
 from civitas.plans.reviews import landed_on
-from civitas.schemas import BUSINESSES, CITY_SUMMARY, DEMOGRAPHICS, PUBLISHED_TABLES, REVIEWS, STATE_SUMMARY, TAX_CLIMATE, USERS, TableSpec
+from civitas.schemas import BUSINESSES, CITY_SUMMARY, DEMOGRAPHICS, LOADED_TABLES, PUBLISHED_TABLES, REVIEWS, STATE_SUMMARY, TAX_CLIMATE, USERS, TableSpec
 from civitas.session import fresh_dir
 from civitas.sources import tables
 from civitas.sources.csv import read_csv, write_csv
 from civitas.sources.loaders import shape_businesses, shape_demographics, shape_reviews, shape_tax_climate, shape_users
+from civitas.sources.readers import load_json_by_name
 
 log = logging.getLogger(__name__)
 
@@ -156,42 +157,54 @@ def read_export(spark: SparkSession, out_root: str, spec: TableSpec, sep: str =
     return read_csv(spark, f"{out_root}/{spec.name}", spec.schema, sep=sep)
 
 
-def full_refresh(spark: SparkSession, input_root: str, output_root: str, sep: str = ",") -> DataFrame:
-    """Rebuild the warehouse end to end and publish it.
-
-    Loads the five sources into the run's own folder with constraints enforced,
-    runs the quality gate on those staged tables, builds both summaries from
-    them and exports these, then publishes all seven tables and both exports at
-    once. A failed load, check or export raises before anything is published,
-    leaving the earlier tables and exports as they were. Returns (table_name, row_count).
-    """
+def begin_run(spark: SparkSession, output_root: str) -> tuple[Warehouse, str]:
+    """The warehouse at ``output_root`` and a new run in it; runs that never published are reported and ignored."""
     wh = Warehouse(spark, output_root)
     leftovers = wh.abandoned_runs()
     if leftovers:
         log.warning("ignoring %d unpublished run(s) under %s: %s", len(leftovers), output_root, leftovers)
-    run_id = wh.start_run()
-
-    sources = read_sources(spark, input_root)
-    staged: dict[str, DataFrame] = {}
-    for spec in (BUSINESSES, USERS, REVIEWS, DEMOGRAPHICS, TAX_CLIMATE):
-        staged[spec.name] = wh.stage(run_id, spec.name, load(sources[spec.name], spec))
-        report_repeated_keys(staged[spec.name], spec)
+    return wh, wh.start_run()
 
-    quality.run_checks(spark, quality.NOT_NULL_CHECKS, staged)
 
+def stage_summaries(wh: Warehouse, run_id: str, staged: dict[str, DataFrame], sep: str = ",") -> None:
+    """Build both summaries from the run's staged tables, add them to ``staged`` and export them."""
     b, d, t = staged[BUSINESSES.name], staged[DEMOGRAPHICS.name], staged[TAX_CLIMATE.name]
     staged[STATE_SUMMARY.name] = wh.stage(run_id, STATE_SUMMARY.name, load(summaries.state_summary(b, d, t), STATE_SUMMARY))
     staged[CITY_SUMMARY.name] = wh.stage(run_id, CITY_SUMMARY.name, load(summaries.city_summary(b, d), CITY_SUMMARY))
-
     export_summaries(
-        spark,
+        wh.spark,
         staged[STATE_SUMMARY.name].orderBy("state"),
         staged[CITY_SUMMARY.name].orderBy("state", "city"),
         wh.run_path(run_id, "exports"),
         sep,
     )
+
+
+def publish_sources(wh: Warehouse, run_id: str, sources: dict[str, DataFrame], sep: str = ",") -> list[tuple[str, int]]:
+    """Load five shaped sources, check and summarise them, and publish all; returns each table's name and row count.
+
+    Loads go into the run's own folder with constraints enforced, the quality gate runs on those staged
+    tables, both summaries are built from them and exported; then all seven tables and both exports are
+    published at once. A failed load, check or export raises before anything is published, leaving the
+    earlier tables and exports as they were.
+    """
+    staged: dict[str, DataFrame] = {}
+    for spec in LOADED_TABLES:
+        staged[spec.name] = wh.stage(run_id, spec.name, load(sources[spec.name], spec))
+        report_repeated_keys(staged[spec.name], spec)
+    quality.run_checks(wh.spark, quality.NOT_NULL_CHECKS, staged)
+    stage_summaries(wh, run_id, staged, sep)
     wh.commit(run_id)
-    counts = [(spec.name, staged[spec.name].count()) for spec in PUBLISHED_TABLES]
+    return [(spec.name, staged[spec.name].count()) for spec in PUBLISHED_TABLES]
+
+
+def full_refresh(spark: SparkSession, input_root: str, output_root: str, sep: str = ",") -> DataFrame:
+    """Rebuild the warehouse from the source tables end to end and publish it (see :func:`publish_sources`).
+
+    Returns (table_name, row_count).
+    """
+    wh, run_id = begin_run(spark, output_root)
+    counts = publish_sources(wh, run_id, read_sources(spark, input_root), sep)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -215,6 +228,22 @@ def load_review_slice(spark: SparkSession, deliveries: DataFrame, run_date: dt.d
     return spark.read.parquet(part)
 
 
+def bulk_load(spark: SparkSession, path: str, fmt: str, table_path: str, spec: TableSpec) -> DataFrame:
+    """Append all files at ``path`` to the existing Parquet table at ``table_path``; returns the whole table.
+
+    ``fmt`` is 'json' (one object per line, matched by name) or 'csv' (comma-separated with a header line, in
+    column order). All rows are first written aside with the table's types and constraints enforced, so a bad one
+    fails the load before the table is touched. Rows are kept as they are, repeats included.
+    """
+    if fmt not in ("json", "csv"):
+        raise ValueError(f"unknown format {fmt!r}")
+    rows = load_json_by_name(spark, path, spec) if fmt == "json" else read_csv(spark, path, spec.schema)
+    aside = f"{fresh_dir(spark, 'bulk_load')}/{spec.name}"
+    load(rows, spec).write.parquet(aside)
+    spark.read.schema(spec.schema).parquet(aside).write.mode("append").parquet(table_path)
+    return spark.read.schema(spec.schema).parquet(table_path)
+
+
 def read_reviews_table(spark: SparkSession, reviews_path: str) -> DataFrame:
     """All slices of a reviews table written by :func:`load_review_slice`."""
     return spark.read.parquet(reviews_path).select(*REVIEWS.columns)
@@ -286,6 +315,10 @@ def run_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.run_checks(spark, quality.NOT_NULL_CHECKS, read_sources(spark, root))
 
 
+def run_custom_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.report_checks(spark, quality.CONTENT_CHECKS, read_sources(spark, root))
+
+
 def run_profile_columns(spark: SparkSession, root: str) -> DataFrame:
     names = (tables.BUSINESS_RECORDS, tables.REVIEW_RECORDS, tables.REVIEWER_RECORDS, tables.CITY_DEMOGRAPHICS, tables.TAX_RANKS)
     parts = [quality.profile_columns(tables.read_table(spark, root, n), n) for n in names]

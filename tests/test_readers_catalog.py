@@ -50,7 +50,7 @@ def test_json_lines_inference_and_bulk_load(spark, tmp_path):
     folder.mkdir()
     (folder / "part.json").write_text('{"state": "A", "overall_rank": 3, "x": 1}\n{"state": "B"}\n')
     assert set(readers.read_json_lines(spark, str(folder)).columns) == {"state", "overall_rank", "x"}
-    loaded = readers.bulk_load(spark, str(folder), "json", TAX_CLIMATE, schema="state string, overall_rank long")
+    loaded = readers.read_files(spark, str(folder), "json", TAX_CLIMATE, schema="state string, overall_rank long")
     assert loaded.columns == TAX_CLIMATE.columns and loaded.where("state = 'A'").first().overall_rank == 3
 
 
