@@ -271,13 +271,15 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _earlier_by_passage(contexts: DataFrame) -> DataFrame:
     """What :func:`_earlier` finds, for any number of contexts with one anchor: no task needs all of them."""
+    every = F.call_function("shiftleft", F.lit(1).cast("long"), F.octet_length("context") - (PASSAGE - 1)) - 1
+    contexts = contexts.groupBy("content").agg(F.min("first").alias("first"), F.first("context").alias("context"))
     passages = contexts.select("content", "first", "context").mapInArrow(_passages, "content long, first long, passage long, bit long")
-    # Joined by document, too, so that a passage of many documents is no hot key.
-    new = passages.groupBy("passage").agg(F.min("first").alias("first")).withColumn("new", F.lit(True))
-    bits = passages.join(new, ["passage", "first"], "left").groupBy("content").agg(
-        F.min("first").alias("first"), F.bit_or("bit").alias("every"), F.bit_or(F.when(F.col("new"), F.col("bit")).otherwise(F.lit(0))).alias("new")
-    )
-    return bits.select("content", "first", "every", F.col("every").bitwiseAND(F.bitwise_not("new")).alias("early"))
+    # The contexts of a passage's first document are the only ones to which it is new.
+    holders = passages.groupBy("passage", "first").agg(F.collect_list(F.struct("content", "bit")).alias("held"))
+    new = holders.groupBy("passage").agg(F.min_by("held", "first").alias("held")).select(F.inline("held"))
+    new = new.groupBy("content").agg(F.bit_or("bit").alias("new"))
+    early = F.col("every").bitwiseAND(F.bitwise_not(F.coalesce("new", F.lit(0).cast("long"))))
+    return contexts.select("content", "first", every.alias("every")).join(new, "content", "left").select("content", "first", "every", early.alias("early"))
 
 
 def _earlier_passages(contexts: DataFrame, parts: int) -> DataFrame:
@@ -310,28 +312,30 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [packer.decompress(text.as_py()) for text in batch.column("text")]
 
 
-def _removed(data: np.ndarray, found: list[dict] | None, copy: bool) -> np.ndarray:
-    """Which bytes of a text lie in a repeated passage; in a copy of an earlier text, all that lie in a passage."""
-    if copy:
-        return np.full(len(data), len(data) >= PASSAGE)
-    change = np.zeros(len(data) + 1, np.int64)
-    if found:
-        starts, bits = (np.array([f[name] for f in found], np.int64) for name in ("start", "bits"))
-        for i in range(PASSAGE - RUN + 1):
-            at = starts[(bits >> i) & 1 == 1] + i
-            np.add.at(change, at, 1)
-            np.add.at(change, at + PASSAGE, -1)
-    return np.cumsum(change[:-1]) > 0
+def _judged(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of each text, and which of them lie in a repeated passage; in a copy of an earlier text, all that lie in a passage."""
+    found, copies = batch.column("_found"), batch.column("_copy")
+    bounds, known = found.offsets.to_numpy(), found.is_valid()
+    starts, bits = (found.values.field(name).to_numpy(zero_copy_only=False) for name in ("start", "bits"))
+    places = np.arange(PASSAGE - RUN + 1)
+    for i, text in enumerate(_texts(batch)):
+        data = np.frombuffer(text, np.uint8)
+        if copies[i].as_py() or not known[i].as_py():
+            yield data, np.full(len(data), copies[i].as_py() and len(data) >= PASSAGE)
+            continue
+        own = slice(bounds[i], bounds[i + 1])
+        at = (starts[own, None] + places)[(bits[own, None] >> places) & 1 == 1]
+        change = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + PASSAGE, minlength=len(data) + 1)
+        yield data, np.cumsum(change[:-1]) > 0
 
 
 def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The figures of each text, and its bytes outside of repeated passages."""
     for batch in batches:
-        rows = []
-        for text, found, copy in zip(_texts(batch), batch.column("_found"), batch.column("_copy")):
-            data = np.frombuffer(text, np.uint8)
-            removed = _removed(data, found.as_py(), copy.as_py())
-            rows.append((len(data), int(removed.sum()), int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum()), data[~removed].tobytes()))
+        rows = [
+            (len(data), int(removed.sum()), int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum()), data[~removed].tobytes())
+            for data, removed in _judged(batch)
+        ]
         columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 4, (*[pa.int64()] * 3, pa.binary()))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -373,20 +377,21 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` with all their columns, repeated passages taken out of ``text``.
 
-    Rows of which nothing but white space remains are left out, as are cut-off bytes of characters.
+    Rows of which nothing but white space remains are left out, as are cut-off bytes of characters. Rows without
+    a ``doc_id`` come after all others.
     """
-    columns = documents.columns
+    names, schema = documents.columns, documents.schema
+    # Other columns go by their place, so that none has a name that is used here.
+    columns = [name if name in ("doc_id", "text") else f"column {i}" for i, name in enumerate(names)]
+    documents = documents.toDF(*columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, found, copy in zip(_texts(batch), batch.column("_found"), batch.column("_copy")):
-                data = np.frombuffer(text, np.uint8)
-                texts.append(data[~_removed(data, found.as_py(), copy.as_py())].tobytes().decode(errors="ignore"))
+            texts = [data[~removed].tobytes().decode(errors="ignore") for data, removed in _judged(batch)]
             kept = pa.array([bool(text.strip()) for text in texts], pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], columns).filter(kept)
 
-    return _with_repeats(documents).mapInArrow(cut, documents.schema)
+    return _with_repeats(documents).mapInArrow(cut, documents.schema).to(documents.schema).toDF(*names)
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,10 @@
-"""From raw documents to training tokens: clean, deduplicate, decontaminate, encode."""
+"""From raw documents to training tokens: clean, deduplicate, decontaminate, encode.
+
+Every stage takes a table with the columns of ``documents`` and may get others, whatever their names; all but the last
+return them all. A null text counts as empty, and the first stage drops it. Documents are judged by row, so a missing
+or repeated ``doc_id`` changes nothing; only where an order of documents matters do missing ones come last. An empty
+table gives an empty one.
+"""
 
 from __future__ import annotations
 
@@ -23,10 +29,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return _counted(clean_documents(docs))
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, stored so that it stays the same, and the name of that column."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return staged(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+
+
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    found = near_duplicates(docs)
-    return docs.join(found.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep the first document of each group of near copies, equal rows included."""
+    rows, row = _numbered(docs)
+    kept = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +51,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("size(items) > 0")
-    return docs.join(staged(found.select("doc_id"), "contaminated"), "doc_id", "left_anti")
+    rows, row = _numbered(docs)
+    found = find_contamination(rows.select(F.col(row).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")).where("size(items) > 0")
+    return rows.join(staged(found.select(F.col("doc_id").alias(row)), "contaminated"), row, "left_anti").select(*docs.columns)
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
