@@ -18,6 +18,7 @@ aggregates the first document of each of their passages by hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -198,10 +199,17 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table({"kind": rows["part"], "hashes": rows["hashes"]})
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where the contexts of shared anchors stand and, once for each batch and context, its first document, anchor and bytes."""
-    names = ["kind", "doc_id", "start", "content", "first", "anchor", "context"]
-    for batch in batches:
+def _contexts(parts: int):
+    """Where the contexts of shared anchors stand and, once for each batch and context, its first document, its part and its bytes.
+
+    An anchor's contexts all go to one of ``parts``.
+    """
+    return lambda batches: chain.from_iterable(_contexts_of(batch, parts) for batch in batches)
+
+
+def _contexts_of(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
+    names = ["kind", "doc_id", "start", "content", "first", "part", "context"]
+    if len(batch):
         known, kinds, ids = batch.column("hashes"), batch.column("kind").to_numpy(), batch.column("doc_id").to_numpy()
         held = []
         for group in text_groups(pa.array(_texts(batch), pa.binary())):
@@ -215,9 +223,9 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             once = np.unique(content, return_index=True)[1]
             data, texts = group.data.tobytes(), np.full(len(first), None, object)
             texts[once] = [data[a : a + w + PASSAGE - 1] for a, w in zip(first[once].tolist(), n[once].tolist())]
-            held.append((group.first + row, (first - group.bounds[row]).astype(np.int32), content, hashes.view(np.int64), texts))
+            held.append((group.first + row, (first - group.bounds[row]).astype(np.int32), content, (hashes % np.uint64(parts)).astype(np.int32), texts))
         if held:
-            at, start, content, anchor, texts = (np.concatenate(x) for x in zip(*held))
+            at, start, content, part, texts = (np.concatenate(x) for x in zip(*held))
             docs = ids[at]
             # By content; where a group has its bytes comes first.
             order = np.lexsort((np.equal(texts, None), content))
@@ -225,8 +233,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             once = order[begins]
             least = np.minimum.reduceat(docs[order], begins) if len(order) else docs
             places = [pa.array(x) for x in (kinds[at], docs, start, content)]
-            yield pa.RecordBatch.from_arrays([*places, *(pa.nulls(len(at), t) for t in (pa.int64(), pa.int64(), pa.binary()))], names)
-            bytes_once = [pa.array(least), pa.array(anchor[once]), pa.array(texts[once], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*places, *(pa.nulls(len(at), t) for t in (pa.int64(), pa.int32(), pa.binary()))], names)
+            bytes_once = [pa.array(least), pa.array(part[once]), pa.array(texts[once], pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.nulls(len(once), pa.int64()), pa.nulls(len(once), pa.int64()), pa.nulls(len(once), pa.int32()), pa.array(content[once]), *bytes_once], names)
 
 
@@ -284,20 +292,19 @@ def _earlier_by_passage(contexts: DataFrame) -> DataFrame:
 
 def _earlier_passages(contexts: DataFrame, parts: int) -> DataFrame:
     """The passages of all ``contexts``, and those that an earlier document has; see :func:`_earlier`."""
-    part = F.pmod("anchor", F.lit(parts))
-    sizes = {row.part: row.n for row in contexts.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+    sizes = {row.part: row.n for row in contexts.groupBy("part").agg(F.count("*").alias("n")).collect()}
     crowded = [i for i, n in sizes.items() if n > ROOM + 2 * sum(sizes.values()) / parts]
-    sort = lambda rows: rows.groupBy(part.alias("part")).applyInArrow(_earlier, "content long, first long, every long, early long")
+    sort = lambda rows: rows.groupBy("part").applyInArrow(_earlier, "content long, first long, every long, early long")
     if not crowded:
         return sort(contexts)
-    return sort(contexts.where(~part.isin(crowded))).unionByName(_earlier_by_passage(contexts.where(part.isin(crowded))))
+    return sort(contexts.where(~F.col("part").isin(crowded))).unionByName(_earlier_by_passage(contexts.where(F.col("part").isin(crowded))))
 
 
 def _compressed(rows: DataFrame) -> DataFrame:
     """``rows`` with their ``text`` as compressed bytes, to be shuffled."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=5)
         for batch in batches:
             packed = pa.array([packer.compress((text.as_py() or "").encode()) for text in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([packed if c == "text" else batch.column(c) for c in names], names)
@@ -350,9 +357,9 @@ def _with_repeats(documents: DataFrame) -> DataFrame:
     firsts = staged(texts.groupBy("kind").agg(F.min("doc_id").alias("doc_id")), "texts")
     asked = texts.mapInArrow(_anchor_rows(parts), "part long, hashes binary, texts binary")
     shared = asked.groupBy("part").applyInArrow(_answer, "kind long, hashes binary").groupBy("kind").agg(F.collect_list("hashes").alias("hashes"))
-    found = _compressed(texts).join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts, "kind long, doc_id long, start int, content long, first long, anchor long, context binary")
+    found = _compressed(texts).join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts(parts), "kind long, doc_id long, start int, content long, first long, part int, context binary")
     found = staged(found, "contexts")
-    earlier = _earlier_passages(found.where("first is not null").select("content", "first", "anchor", "context"), parts)
+    earlier = _earlier_passages(found.where("first is not null").select("content", "first", "part", "context"), parts)
     # A later document repeats all passages of a context; its first document only those that others had before.
     bits = F.when(F.col("doc_id") > F.col("first"), F.col("every")).otherwise(F.col("early"))
     repeated = found.where("kind is not null").select("kind", "doc_id", "start", "content").join(earlier, "content").select("kind", "start", bits.alias("bits")).where("bits != 0")
