@@ -31,7 +31,9 @@ MARKUP = re.compile(
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 #: Elements that don't break a line of text.
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark picture q rb rp rt rtc ruby s samp small source span strong sub sup time tt u var wbr".split())
+#: Elements with text of their own kind, which ends the line around them; scripts and the like leave it whole.
+SEPARATE = frozenset("title textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open one of the same kind.
 REPEATED = frozenset("p li dt dd tr td th option".split())
@@ -41,6 +43,8 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs footer header menu modal "
     "nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements and names of furniture that may hold more text than the article does.
+LONG_FURNITURE = frozenset("aside footer nav sidebar navbar navigation menu breadcrumb breadcrumbs related newsletter".split())
 #: Names of text by others than the author, which may be longer than the article.
 FOREIGN_NAMES = frozenset("comment comments cookie cookies disqus".split())
 #: Words that a name of furniture may have besides: ``site-footer`` is furniture, ``no-sidebar`` isn't.
@@ -48,8 +52,11 @@ PLACE_NAMES = frozenset(
     "area article articles bar block body bottom box button buttons col column container desktop dropdown entry fixed form global google group inner item items "
     "left links list main mobile outer page post posts primary right secondary section site slot sticky sub text thread top unit wrap wrapper".split()
 )
-#: Elements that are never furniture themselves.
+#: Elements that are never furniture themselves, though an article may be a reader's comment.
 CONTENT = frozenset("html body main article".split())
+#: A sentence; a paragraph that is wholly a link but reads like one belongs to the article.
+SENTENCE = re.compile(r"(?:\S+\s+){4,}.*[.!?…]['\")»”]*\Z")
+PARAGRAPH = re.compile(r">p(?:\.[^>]*)?\Z")
 IN_ARTICLE = re.compile(r">(main|article)(?=[.>]|\Z)")
 #: Headings that belong to an article even if all of their text is a link.
 HEADING = re.compile(r">h[12](?:[.>]|\Z)")
@@ -57,7 +64,7 @@ WORD = re.compile(r"\w")
 
 
 def _named(name: str) -> str:
-    """What a whole class, id or role says of its element: ``foreign``, ``header``, ``furniture`` or nothing."""
+    """What a whole class, id or role says of its element: ``foreign``, ``header``, ``furniture``, ``long`` furniture or nothing."""
     words = {word for word in re.split(r"[\W\d_]+", name) if len(word) > 1}
     special = words - PLACE_NAMES
     if not special or not special <= FURNITURE_NAMES | FOREIGN_NAMES:
@@ -66,7 +73,7 @@ def _named(name: str) -> str:
         return "foreign"
     if special == {"header"}:
         return "" if words & {"article", "entry", "page", "post"} else "header"
-    return "furniture"
+    return "long" if special & LONG_FURNITURE else "furniture"
 
 
 @lru_cache(maxsize=10_000)
@@ -76,16 +83,17 @@ def _element(tag: str, attributes: str) -> tuple[str, str]:
     classes = sorted({re.sub(r"\d+", "", c) for c in found.get("class", "").split()} - {""})
     kinds = {_named(name) for names in found.values() for name in names.split()}
     if tag in FURNITURE:
-        kinds.add("header" if tag == "header" else "furniture")
-    kind = next((k for k in ("foreign", "furniture", "header") if k in kinds and tag not in CONTENT), "")
+        kinds.add("header" if tag == "header" else "long" if tag in LONG_FURNITURE else "furniture")
+    possible = ("foreign", "long", "furniture", "header") if tag not in CONTENT else ("foreign",) if tag == "article" else ()
+    kind = next((k for k in possible if k in kinds), "")
     return ".".join([tag, *classes]), kind
 
 
-def _outside_furniture(blocks: list[tuple[str, str, int, int]], around: list[int]) -> list[tuple[str, str, int]]:
+def _outside_furniture(blocks: list[tuple[str, str, int, int]], around: list[int], long: list[bool]) -> list[tuple[str, str, int]]:
     """The ``blocks`` that aren't in furniture; each has the number of the innermost element named so, or 0.
 
     ``around`` has the next such element around each. One that holds most running text is no furniture, unless
-    the page has its article elsewhere.
+    the page has its article elsewhere; one that is ``long`` by nature must hold all of it.
     """
     # How well the text in each such element, and outside of all, is marked as an article: 2 in an article, 1 in a main part.
     held, marked = [0] * len(around), [0] * len(around)
@@ -97,10 +105,10 @@ def _outside_furniture(blocks: list[tuple[str, str, int, int]], around: list[int
             held[at] += running
             marked[at] = max(marked[at], mark)
             at = around[at]
-    most = sum(running for _, _, running, _ in blocks) / 2
+    every = sum(running for _, _, running, _ in blocks)
     dropped = [False] * len(around)
     for i in range(1, len(around)):
-        dropped[i] = dropped[around[i]] or held[i] <= most or marked[i] < marked[0]
+        dropped[i] = dropped[around[i]] or held[i] <= every / 2 or (long[i] and held[i] < every) or marked[i] < marked[0]
     return [(path, text, running) for path, text, running, at in blocks if not dropped[at]]
 
 
@@ -108,7 +116,7 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
     """The blocks of text of ``page`` outside of page furniture: path, text, and characters outside of links."""
     blocks: list[tuple[str, str, int, int]] = []
     # Elements named like furniture, each as the number of the one around it.
-    around = [0]
+    around, long = [0], [False]
     # Open elements: tag, path, number of the innermost element named like furniture; -1 in foreign text.
     stack: list[tuple[str, str, int]] = [("", "", 0)]
     parts: list[str] = []
@@ -139,7 +147,7 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
         add(page[at : match.start()])
         at = match.end()
         if not match[3]:
-            if match[1]:
+            if match[1] and match[1].lower() in SEPARATE:
                 flush()
             continue
         tag = match[3].lower()
@@ -160,12 +168,13 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
                 number = -1
             elif kind and number >= 0 and not (kind == "header" and IN_ARTICLE.search(path)):
                 around.append(number)
+                long.append(kind == "long")
                 number = len(around) - 1
             stack.append((tag, f"{path}>{name}", number))
         links = any(t == "a" for t, _, _ in stack[-3:])
     add(page[at:])
     flush()
-    return _outside_furniture(blocks, around)
+    return _outside_furniture(blocks, around, long)
 
 
 def _holds(path: str, block: str) -> bool:
@@ -173,8 +182,8 @@ def _holds(path: str, block: str) -> bool:
 
 
 def _article(blocks: list[tuple[str, str, int]]) -> set[str]:
-    """The paths of all blocks that belong to the article: those with running text, and main headings."""
-    return {path for path, _, running in blocks if running or HEADING.search(path)}
+    """The paths of all blocks that belong to the article: those with running text, main headings, and linked sentences."""
+    return {path for path, text, running in blocks if running or HEADING.search(path) or (PARAGRAPH.search(path) and SENTENCE.match(text))}
 
 
 def main_container(blocks: list[tuple[str, str, int]]) -> str:
@@ -215,7 +224,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Returns one row for each row: ``page_id``, ``url``, ``text`` and ``n_chars``. Blocks are joined
     by one space, as is white space within them. Page furniture never counts: menus, headers,
     footers, sidebars, notices, adverts, forms and comments. An article's own header belongs to it,
-    and so does what is named like furniture but holds most of the page's running text. A null or empty page gives an
+    and so does what is named like furniture but holds most of the page's running text; a sidebar, menu or footer
+    must hold all of it for that. A null or empty page gives an
     empty text; pages without a host vote together; repeated rows each vote.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
