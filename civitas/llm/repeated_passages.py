@@ -35,6 +35,8 @@ PASSAGE = 50
 RUN = 20
 #: Anchors that a task compares among themselves before it asks other tasks about the rest.
 ANCHORS_AT_ONCE = 500_000
+#: Bytes that name a text in questions about anchors. Texts that share a name get each other's answers, too, which does no harm.
+NAME_BYTES = 5
 #: Contexts that any part may have beyond twice the mean before its passages are dealt out one by one.
 ROOM = 200
 
@@ -157,13 +159,14 @@ def _ask(hashes: np.ndarray, texts: np.ndarray, parts: int) -> Iterator[pa.Recor
 
 
 def _packed(keys: np.ndarray, groups: np.ndarray, hashes: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
-    """A row for each key with its group and, in their given order, its hashes, shortened to 32 bits, and texts."""
+    """A row for each key with its group and, in their given order, its hashes, shortened to 32 bits, and the names of its texts."""
     order = np.argsort(keys, kind="stable")
     keys, short = keys[order], (hashes[order] >> np.uint64(32)).astype(np.uint32)
+    names = texts[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES]
     starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)) if len(keys) else np.empty(0, np.int64)
     ends = np.append(starts[1:], len(keys))
     pack = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(groups[order][starts]), pack(short), pack(texts[order])], ["part", "hashes", "texts"])
+    return pa.RecordBatch.from_arrays([pa.array(groups[order][starts]), pack(short), pack(names)], ["part", "hashes", "texts"])
 
 
 def _anchor_rows(parts: int):
@@ -188,7 +191,8 @@ def _anchor_rows(parts: int):
 def _answer(table: pa.Table) -> pa.Table:
     """The shared anchors of each text: those named by two tasks, or what one task knew already."""
     join = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
-    hashes, texts = join("hashes", np.uint32), join("texts", np.int64)
+    names = join("texts", np.uint8).reshape(-1, NAME_BYTES)
+    hashes, texts = join("hashes", np.uint32), np.pad(names, ((0, 0), (0, 8 - NAME_BYTES))).view("<i8").ravel()
     if table["part"][0].as_py() >= 0:
         order = np.argsort(hashes, kind="stable")
         hashes, texts = hashes[order], texts[order]
@@ -196,7 +200,7 @@ def _answer(table: pa.Table) -> pa.Table:
         answered = (np.concatenate([[False], same]) | np.concatenate([same, [False]])) & (texts != 0)
         hashes, texts = hashes[answered], texts[answered]
     rows = _packed(texts, texts, hashes.astype(np.uint64) << np.uint64(32), texts)
-    return pa.table({"kind": rows["part"], "hashes": rows["hashes"]})
+    return pa.table({"name": rows["part"], "hashes": rows["hashes"]})
 
 
 def _contexts(parts: int):
@@ -356,8 +360,9 @@ def _with_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"), kind.alias("kind"))
     firsts = staged(texts.groupBy("kind").agg(F.min("doc_id").alias("doc_id")), "texts")
     asked = texts.mapInArrow(_anchor_rows(parts), "part long, hashes binary, texts binary")
-    shared = asked.groupBy("part").applyInArrow(_answer, "kind long, hashes binary").groupBy("kind").agg(F.collect_list("hashes").alias("hashes"))
-    found = _compressed(texts).join(shared.join(firsts, "kind"), ["kind", "doc_id"]).mapInArrow(_contexts(parts), "kind long, doc_id long, start int, content long, first long, part int, context binary")
+    shared = asked.groupBy("part").applyInArrow(_answer, "name long, hashes binary").groupBy("name").agg(F.collect_list("hashes").alias("hashes"))
+    shared = shared.join(firsts.withColumn("name", F.col("kind").bitwiseAND(F.lit((1 << 8 * NAME_BYTES) - 1))), "name").drop("name")
+    found = _compressed(texts).join(shared, ["kind", "doc_id"]).mapInArrow(_contexts(parts), "kind long, doc_id long, start int, content long, first long, part int, context binary")
     found = staged(found, "contexts")
     earlier = _earlier_passages(found.where("first is not null").select("content", "first", "part", "context"), parts)
     # A later document repeats all passages of a context; its first document only those that others had before.
