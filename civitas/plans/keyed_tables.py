@@ -35,7 +35,7 @@ class KeyedTable:
     name: str
     key: str
     schema: StructType
-    n_buckets: int = 64
+    n_buckets: int = 16
 
     def _runs(self) -> dict[int, str]:
         """The run that wrote each bucket of the published table."""
