@@ -8,9 +8,9 @@ review, each tagged with the timestamp of the micro-batch that brought it. In
 every micro-batch the reviews it touched are emitted; the version current
 before the batch is the latest delivery from earlier batches, so a retraction
 of that version and an insertion of the new one are derived with array
-expressions. Those deltas are aggregated per micro-batch and stored as
-idempotent per-batch delta files of the result tables (one row per day or per
-business), merged when read (see ``DeltaTable``). Restarting a job
+expressions. Those deltas are aggregated per micro-batch. For businesses they
+are merged into a stored table by key (see ``KeyedTable``); for days they are
+stored as per-batch files and merged when read (see ``DeltaTable``). Restarting a job
 with the same work folder resumes from its checkpoint without losing or
 double counting rows.
 """
@@ -20,12 +20,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from civitas.functions.dates import calendar_date
+from civitas.plans.keyed_tables import KeyedTable, merge_batch
+from civitas.plans.warehouse import Warehouse
 from civitas.streaming.snapshots import DeltaTable
 
 # Files of one micro-batch, unless the caller says otherwise.
 FILES_PER_BATCH = 1000
+# The stored row of a business; the arrival is in microseconds since 1970.
+BUSINESS_TOTALS = "business_id string, reviews bigint, stars_sum bigint, landed_us bigint"
 # State is kept on the executors' disks, not in their memory: every review has an entry.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -93,14 +98,10 @@ def _merge_totals(key: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def _fold(table: DeltaTable, key: str, touched: DataFrame, epoch: int) -> None:
-    batch = version_changes(touched)
-    if key == "day":
-        batch = batch.where(F.col("day").isNotNull())
-    delta = batch.groupBy(key).agg(
-        F.sum("d_reviews").alias("reviews"), F.sum("d_stars").alias("stars_sum"), F.max("landed_us").alias("landed_us")
-    )
-    table.write(epoch, delta)
+def _totals_changes(key: str, touched: DataFrame) -> DataFrame:
+    """What one micro-batch adds to and takes from each ``key``'s totals."""
+    batch = version_changes(touched).where(F.col(key).isNotNull())
+    return batch.groupBy(key).agg(F.sum("d_reviews").alias("reviews"), F.sum("d_stars").alias("stars_sum"), F.max("landed_us").alias("landed_us"))
 
 
 def _run(spark: SparkSession, query_builder, checkpoint: str, state_partitions: int | None) -> None:
@@ -136,7 +137,7 @@ def daily_counts(
     versions = review_versions(delivery_stream(spark, landing_path, max_files_per_trigger))
     _run(
         spark,
-        versions.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: _fold(table, "day", batch, epoch)),
+        versions.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: table.write(epoch, _totals_changes("day", batch))),
         f"{work_dir}/checkpoint",
         state_partitions,
     )
@@ -153,21 +154,22 @@ def daily_counts(
 def business_upsert(
     spark: SparkSession, landing_path: str, work_dir: str, max_files_per_trigger: int = FILES_PER_BATCH, state_partitions: int | None = None
 ) -> DataFrame:
-    """Maintain one row per business seen: current reviews, their mean stars, and the latest arrival."""
-    table = DeltaTable(spark, f"{work_dir}/businesses", _merge_totals("business_id"))
+    """Maintain a stored table of one row per business seen: current reviews, their mean stars, and the latest arrival.
+
+    Each batch is merged into the table by business_id: only the buckets that hold its businesses are written anew, and
+    readers see the table as it was until they are complete. A batch that runs again after a failure is skipped.
+    """
+    table = KeyedTable(Warehouse(spark, f"{work_dir}/businesses"), "business_totals", "business_id", StructType.fromDDL(BUSINESS_TOTALS))
+    add_up = _merge_totals("business_id")
     versions = review_versions(delivery_stream(spark, landing_path, max_files_per_trigger))
-    _run(
-        spark,
-        versions.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: _fold(table, "business_id", batch, epoch)),
-        f"{work_dir}/checkpoint",
-        state_partitions,
-    )
-    rows = table.read()
-    if rows is None:
-        return spark.createDataFrame([], "business_id string, reviews bigint, avg_stars double, last_landed_at timestamp_ntz")
-    return rows.select(
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        merge_batch(table, str(epoch), _totals_changes("business_id", batch), lambda stored, changes: add_up(stored.unionByName(changes)))
+
+    _run(spark, versions.writeStream.outputMode("update").foreachBatch(upsert), f"{work_dir}/checkpoint", state_partitions)
+    return table.read().select(
         "business_id",
-        F.col("reviews").cast("long").alias("reviews"),
+        "reviews",
         (F.col("stars_sum") / F.when(F.col("reviews") > 0, F.col("reviews"))).alias("avg_stars"),
         F.timestamp_micros("landed_us").cast("timestamp_ntz").alias("last_landed_at"),
     )
