@@ -10,7 +10,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
 
     ``rows`` are divided by a hash of ``spread_by``, and each row of ``lookup``, which should be
     the narrower and smaller side, is repeated for every part. The result is that of the plain join.
+    Spark judges the size of ``lookup`` before it is repeated, so it is told not to broadcast it.
     """
     left = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    right = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    right = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge")
     return left.join(right, [key, "_part"], how).drop("_part")
