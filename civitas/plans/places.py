@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from civitas.functions.text import normalized_categories, trim_ws
-from civitas.operators.joins import spread_join
 from civitas.plans.businesses import unique_businesses
 from civitas.sources import tables
 
@@ -36,7 +35,7 @@ def nearby_competitors(records: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """Per business with coordinates: the other open businesses within ``radius_km`` that share a category.
 
     Returns their number, the distance to the nearest, and their mean stars. Businesses meet only where they share
-    a category and a cell of the map; those of a crowded cell are spread over several tasks.
+    a category and a cell of the map.
     """
     b = unique_businesses(records, "latitude", "longitude", "is_open", "stars", "categories")
     b = b.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).withColumn("categories", normalized_categories("categories"))
@@ -52,7 +51,8 @@ def nearby_competitors(records: DataFrame, radius_km: float = 2.0) -> DataFrame:
         F.struct("business_id", "latitude", "longitude", "stars", "categories").alias("other"),
     )
     distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("other.latitude"), F.col("other.longitude"))
-    pairs = spread_join(own, others, "spot", "business_id", "inner").where(F.col("business_id") != F.col("other.business_id"))
+    # Each business stands in 27 cells for each category, far more than Spark expects when it judges whether to broadcast.
+    pairs = own.join(others.hint("merge"), "spot").where(F.col("business_id") != F.col("other.business_id"))
     # Businesses that share several categories count where the first of these meets.
     once = pairs.where(F.array_min(F.array_intersect("categories", "other.categories")) == F.col("category"))
     found = once.withColumn("km", distance).where(F.col("km") <= radius_km).groupBy("business_id").agg(

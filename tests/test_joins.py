@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from civitas.operators.joins import spread_join
+from civitas.plans.places import nearby_competitors
 
 
 def plan_of(df, capsys):
@@ -17,3 +18,12 @@ def test_repeated_lookup_rows_are_not_broadcast(spark, capsys):
     joined = spread_join(rows, lookup, "key", "n")
     assert sorted((r.key, r.n, r.value) for r in joined.collect()) == [("a", 1, "x"), ("a", 2, "x"), ("b", 3, "y"), ("c", 4, None)]
     assert "Broadcast" not in plan_of(joined, capsys)
+
+
+def test_places_repeated_for_their_surroundings_are_not_broadcast(spark, capsys):
+    columns = "business_id string, latitude double, longitude double, is_open int, stars double, categories array<string>"
+    records = spark.createDataFrame([("a", 40.0, -75.0, 1, 3.0, ["Food", "Bars"]), ("b", 40.001, -75.0, 1, 4.0, ["food", "bars "]), ("c", 41.0, -75.0, 1, 5.0, ["Food"])], columns)
+    found = nearby_competitors(records)
+    assert sorted((r.business_id, r.competitors, r.avg_competitor_stars) for r in found.collect()) == [("a", 1, 4.0), ("b", 1, 3.0), ("c", 0, None)]
+    plan = plan_of(found, capsys)
+    assert "SortMergeJoin [spot" in plan and "BroadcastHashJoin [spot" not in plan
