@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from civitas.operators.joins import spread_join
 from civitas.plans.places import nearby_competitors
+from civitas.plans.word_of_mouth import praise_and_complaints
 
 
 def plan_of(df, capsys):
@@ -27,3 +28,15 @@ def test_places_repeated_for_their_surroundings_are_not_broadcast(spark, capsys)
     assert sorted((r.business_id, r.competitors, r.avg_competitor_stars) for r in found.collect()) == [("a", 1, 4.0), ("b", 1, 3.0), ("c", 0, None)]
     plan = plan_of(found, capsys)
     assert "SortMergeJoin [spot" in plan and "BroadcastHashJoin [spot" not in plan
+
+
+def test_review_texts_are_taken_apart_once(spark, capsys):
+    deliveries = spark.createDataFrame(
+        [("r1", "b", 5, "good good food", 1), ("r2", "b", 1, "cold food", 1), ("r3", "b", 3, "so so", 1)],
+        "review_id string, business_id string, stars int, text string, landed_at int",
+    )
+    records = spark.createDataFrame([("b", ["Bars", "bars ", "Food"])], "business_id string, categories array<string>")
+    found = praise_and_complaints(deliveries, records)
+    assert plan_of(found, capsys).count("regexp_extract_all") == 1
+    expected = [(c, side, 1, word) for c in ("bars", "food") for side, word in (("complaint", "cold"), ("praise", "good"))]
+    assert sorted((r.category, r.side, r["rank"], r.word) for r in found.collect()) == expected
