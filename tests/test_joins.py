@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from civitas.operators.joins import spread_join
 from civitas.plans.places import nearby_competitors
-from civitas.plans.word_of_mouth import praise_and_complaints
+from civitas.plans.word_of_mouth import friends_reviewed_first, praise_and_complaints
 
 
 def plan_of(df, capsys):
@@ -40,3 +40,13 @@ def test_review_texts_are_taken_apart_once(spark, capsys):
     assert plan_of(found, capsys).count("regexp_extract_all") == 1
     expected = [(c, side, 1, word) for c in ("bars", "food") for side, word in (("complaint", "cold"), ("praise", "good"))]
     assert sorted((r.category, r.side, r["rank"], r.word) for r in found.collect()) == expected
+
+
+def test_a_friends_reviews_are_not_multiplied_by_those_who_list_the_friend(spark, capsys):
+    users = spark.createDataFrame([("u", ["f", "f", None]), ("v", ["f", "u"]), ("f", None)], "user_id string, friends array<string>")
+    visits = [("f", 1, "2020-01-01"), ("f", 5, "2020-01-03"), ("u", 5, "2020-01-02"), ("v", 5, "2020-01-04"), ("v", 3, "2020-01-01")]
+    deliveries = spark.createDataFrame([(str(i), u, "b", stars, day, 1) for i, (u, stars, day) in enumerate(visits)], "review_id string, user_id string, business_id string, stars int, date string, landed_at int")
+    found = friends_reviewed_first(users, deliveries)
+    assert "Join [friend" not in plan_of(found, capsys)
+    rows = sorted((r.user_id, r.reviews, r.after_friend, r.mean_gap) for r in found.collect())
+    assert rows == [("f", 2, 0, None), ("u", 1, 1, 4.0), ("v", 2, 1, 5 - 11 / 3)]
