@@ -456,12 +456,13 @@ SELECT stars, CAST(rank AS INTEGER) AS rank, word, occurrences FROM (
 
 
 def approx_near_duplicate_reviews(
-    deliveries: DataFrame, min_words: int = 30, threshold: float = 0.8, bands: int = 10, rows: int = 8
+    deliveries: DataFrame, min_words: int = 30, threshold: float = 0.8, bands: int = 26, rows: int = 12
 ) -> DataFrame:
     """Pairs of current reviews with at least ``min_words`` distinct words whose word sets have
     Jaccard index >= ``threshold``, found with banded MinHash and verified exactly."""
-    r = current_reviews(deliveries, "text").select("review_id", F.array_distinct(words("text")).alias("ws"))
-    r = r.where(F.size("ws") >= min_words)
+    # Taken from a list of one, so that a text is taken apart only once, not for the filter and again for its words.
+    long_enough = F.filter(F.array(F.array_distinct(words("text"))), lambda ws: F.size(ws) >= min_words)
+    r = current_reviews(deliveries, "text").select("review_id", F.explode(long_enough).alias("ws"))
     pairs = similar_set_pairs(r, "review_id", "ws", threshold, bands, rows)
     return pairs.select(
         F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), F.col("similarity").cast("double")
