@@ -17,6 +17,17 @@ from civitas.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
+def _numbered(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct vertices with a whole number ``n`` each, and the edges between these numbers.
+
+    Each iteration shuffles the edges, and numbers are far smaller there than ids of text.
+    """
+    ids = vertices.select("id").distinct().withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    for end in ("src", "dst"):
+        edges = edges.join(ids.select(F.col("id").alias(end), F.col("n").alias(f"_{end}")), end).drop(end)
+    return ids, edges.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")).checkpoint()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """(id, component, size): each vertex labelled with the smallest id of its connected component.
 
@@ -65,29 +76,24 @@ def pagerank(
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
-    ids = vertices.select("id").distinct().checkpoint()
+    ids, edges = _numbered(vertices, edges)
     n = ids.count()
     if n == 0:
-        return ids.withColumn("score", F.lit(None).cast("double"))
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).checkpoint()
-    state = (
-        ids.join(out_degree.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / n).alias("score"))
-        .checkpoint()
-    )
-    dangling_mass = state.agg(F.sum(F.when(F.col("dangling"), F.col("score")))).first()[0] or 0.0
+        return ids.select("id", F.lit(None).cast("double").alias("score"))
+    out_degree = edges.groupBy(F.col("src").alias("n")).agg(F.count(F.lit(1)).alias("out"))
+    state = ids.select("n").join(out_degree, "n", "left").select("n", "out", F.lit(1.0 / n).alias("score")).checkpoint()
+    dangling_mass = state.agg(F.sum(F.when(F.col("out").isNull(), F.col("score")))).first()[0] or 0.0
     base = (1.0 - damping) / n
     for step in range(1, max_iterations + 1):
         received = (
-            weighted.join(state.select(F.col("id").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("score") * F.col("w")).alias("received"))
+            edges.join(state.select(F.col("n").alias("src"), (F.col("score") / F.col("out")).alias("passed")), "src")
+            .groupBy(F.col("dst").alias("n"))
+            .agg(F.sum("passed").alias("received"))
         )
         nxt = (
-            state.join(received, "id", "left")
+            state.join(received, "n", "left")
             .select(
-                "id", "dangling",
+                "n", "out",
                 (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("received"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("score"),
                 F.col("score").alias("previous"),
             )
@@ -95,7 +101,7 @@ def pagerank(
         )
         stats = nxt.agg(
             F.sum(F.abs(F.col("score") - F.col("previous"))).alias("change"),
-            F.sum(F.when(F.col("dangling"), F.col("score"))).alias("dangling_mass"),
+            F.sum(F.when(F.col("out").isNull(), F.col("score"))).alias("dangling_mass"),
         ).first()
         state = nxt.drop("previous")
         dangling_mass = stats["dangling_mass"] or 0.0
@@ -104,4 +110,4 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")
-    return state.select("id", "score")
+    return ids.join(state, "n").select("id", "score")

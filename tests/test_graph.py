@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from civitas.operators.graph import _numbered
 from civitas.plans.users import friend_components, friend_degree, friend_influence_rank
 from civitas.sources import tables
 from tests.oracle import data_dir
@@ -98,3 +99,11 @@ def test_pagerank_small_graph(users):
     ids, edges = _edges(USERS)
     expected = _pagerank(ids, edges)
     assert max(abs(scores[k] - expected[k]) for k in ids) < 1e-9
+
+
+def test_iterations_use_numbers_for_ids(spark):
+    vertices = spark.createDataFrame([("a",), ("b",), ("c",), ("b",)], "id string")
+    ids, edges = _numbered(vertices, spark.createDataFrame([("a", "b"), ("c", "a")], "src string, dst string"))
+    names = {r.n: r.id for r in ids.collect()}
+    assert dict(edges.dtypes) == {"src": "bigint", "dst": "bigint"} and sorted(names.values()) == ["a", "b", "c"]
+    assert sorted((names[r.src], names[r.dst]) for r in edges.collect()) == [("a", "b"), ("c", "a")]
