@@ -32,18 +32,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
     """(id, component, size): each vertex labelled with the smallest id of its connected component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (direction ignored).
-    Labels start as the vertex's own id; each round takes the smallest label
+    Labels start as the vertex's own number; each round takes the smallest label
     among a vertex and its neighbours, then jumps each label to its own label
     (pointer jumping), which shortens long chains. At the fixed point every
-    vertex holds its component's minimum.
+    vertex holds its component's smallest number, which stands for the smallest id.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    ids, edges = _numbered(vertices, edges)
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    labels = ids.select(F.col("n").alias("id"), F.col("n").alias("label")).distinct().checkpoint()
     for round_no in range(1, max_iterations + 1):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        lowest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        offered = offered.groupBy("id").agg(F.min("label").alias("offered"))
+        lowest = labels.join(offered, "id", "left").select("id", F.least("label", "offered").alias("label"))
         jumped = (
             lowest.alias("v")
             .join(lowest.alias("p"), F.col("v.label") == F.col("p.id"), "left")
@@ -56,8 +58,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+    named = ids.join(labels.withColumnRenamed("id", "n"), "n").select("id", "label")
+    components = named.groupBy("label").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size"))
+    return named.join(components, "label").select("id", "component", "size")
 
 
 def pagerank(
