@@ -26,12 +26,24 @@ def review_dashboard(deliveries: DataFrame, business_records: DataFrame) -> Data
     everything = F.array(F.lit(None).cast("string"))
     b = b.select("business_id", "state", F.concat(everything, F.coalesce(normalized_categories("categories"), F.array().cast("array<string>"))).alias("categories"))
     rows = spread_join(reviews, b, "business_id", "user_id", "inner").select("state", F.explode("categories").alias("category"), "year", "user_id", "n", "total")
-    # Each reviewer is one row of a group before groups are counted, so no group's reviewers are gathered in one task.
-    sets = [["state", "year", "category", "user_id"], ["state", "category", "user_id"], ["year", "category", "user_id"], ["category", "user_id"]]
-    per_user = rows.groupingSets(sets, "state", "year", "category", "user_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    return per_user.groupBy("state", "category", "year").agg(
-        F.sum("n").alias("reviews"), F.count("user_id").alias("reviewers"), (F.sum("total") / F.sum("n")).alias("avg_stars")
+    # A reviewer is counted at their first row in each subtotal, so rows aren't repeated for subtotals and are sorted only once.
+    own = Window.partitionBy("user_id", "category").orderBy("state", "year")
+    rows = rows.repartition("user_id", "category").select(
+        "*", F.lag("state").over(own).alias("last_state"), F.lag("year").over(own).alias("last_year"),
+        F.collect_set("year").over(own.rowsBetween(Window.unboundedPreceding, -1)).alias("years"),
     )
+    new_state = F.col("last_state").isNull() | (F.col("last_state") != F.col("state"))
+    firsts = {
+        "in_cell": new_state | (F.col("last_year") != F.col("year")), "in_state": new_state,
+        "in_year": ~F.array_contains("years", F.col("year")), "in_all": F.col("last_state").isNull(),
+    }
+    rows = rows.select("state", "category", "year", "n", "total", *[(first & F.col("user_id").isNotNull()).cast("long").alias(name) for name, first in firsts.items()])
+    sums = [F.sum(c).alias(c) for c in ("n", "total", *firsts)]
+    cells = rows.groupBy("state", "year", "category").agg(*sums)
+    totals = cells.groupingSets([["state", "year", "category"], ["state", "category"], ["year", "category"], ["category"]], "state", "year", "category").agg(*sums)
+    of_state, of_year = F.col("state").isNotNull(), F.col("year").isNotNull()
+    reviewers = F.when(of_state & of_year, F.col("in_cell")).when(of_state, F.col("in_state")).when(of_year, F.col("in_year")).otherwise(F.col("in_all"))
+    return totals.select("state", "category", "year", F.col("n").alias("reviews"), reviewers.alias("reviewers"), (F.col("total") / F.col("n")).alias("avg_stars"))
 
 
 def reviewer_adjusted_ratings(deliveries: DataFrame) -> DataFrame:

@@ -106,6 +106,12 @@ def test_dashboard_subtotals(spark):
         assert row.avg_stars == pytest.approx(mean([r.stars for r in own]))
 
 
+def test_dashboard_does_not_repeat_reviewers_for_subtotals(spark):
+    plan = review_dashboard(read(spark, "review_records"), read(spark, "business_records"))._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and not any("user_id" in line for line in expanded)
+
+
 def test_adjusted_ratings(spark):
     own, by_user, by_business = reviews(spark), defaultdict(list), defaultdict(list)
     for r in own:
