@@ -22,8 +22,7 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, batch: str, out
     """
     rows = counted_deliveries(deliveries)
     table = KeyedTable(Warehouse(spark, output_root), "current_reviews", REVIEWS.key, rows.schema)
-    # Deliveries of one review are put together before they are stored as changes.
-    return merge_batch(table, batch, merge_into(None, rows), merge_into)
+    return merge_batch(table, batch, rows, merge_into)
 
 
 def run_merge_review_deliveries(spark: SparkSession, root: str, since: dt.date = dt.date(2021, 1, 1)) -> DataFrame:

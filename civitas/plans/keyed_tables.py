@@ -28,7 +28,8 @@ def replace_by_key(key: str) -> Combine:
 class KeyedTable:
     """Table ``name`` of a warehouse, with one row for each ``key``.
 
-    One task writes a bucket, so choose ``n_buckets`` for buckets of about a gigabyte; it must stay the same.
+    Choose ``n_buckets`` for buckets of about a gigabyte; it must stay the same. Rows are written by the tasks that
+    combined them, without another shuffle, so a bucket may have a file from each of these.
     """
 
     warehouse: Warehouse
@@ -45,7 +46,8 @@ class KeyedTable:
 
     def _read(self, runs: dict[int, str]) -> DataFrame:
         if not runs:
-            return self.warehouse.spark.createDataFrame([], self.schema)
+            # The limit tells the planner that there is nothing to join or to sort.
+            return self.warehouse.spark.createDataFrame([], self.schema).limit(0)
         return self.warehouse.spark.read.schema(self.schema).parquet(*[f"{self.warehouse.run_path(run, self.name)}/bucket={b}" for b, run in runs.items()])
 
     def read(self) -> DataFrame:
@@ -55,12 +57,15 @@ class KeyedTable:
     def merge(self, run_id: str, changes: DataFrame, combine: Combine) -> DataFrame:
         """Stage the table with ``changes``, which ``combine`` puts together with the stored rows of the same buckets."""
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)).cast("int")
-        changes = self.warehouse.stage(run_id, f"{self.name}_changes", changes)
-        touched = {r.bucket for r in changes.select(bucket.alias("bucket")).distinct().collect()}
-        runs = self._runs()
-        merged = combine(self._read({b: run for b, run in runs.items() if b in touched}), changes)
-        merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(self.warehouse.run_path(run_id, self.name))
-        runs |= dict.fromkeys(touched, run_id)
+        runs, stored, path = self._runs(), {}, self.warehouse.run_path(run_id, self.name)
+        if runs:
+            # Changes are read twice: to find their buckets, and to be combined.
+            changes = self.warehouse.stage(run_id, f"{self.name}_changes", changes)
+            touched = {r.bucket for r in changes.select(bucket.alias("bucket")).distinct().collect()}
+            stored = {b: run for b, run in runs.items() if b in touched}
+        combine(self._read(stored), changes).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(path)
+        written = self.warehouse.spark.read.schema("bucket int").parquet(path)
+        runs |= {r.bucket: run_id for r in written.distinct().collect()}
         self.warehouse.stage(run_id, f"{self.name}_buckets", self.warehouse.spark.createDataFrame(list(runs.items()), "bucket int, run_id string").coalesce(1))
         return self._read(runs)
 

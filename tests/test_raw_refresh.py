@@ -135,3 +135,17 @@ def test_checks_compare_by_type(spark):
     with pytest.raises(QualityCheckFailed, match="half failed: actual 0.5, expected 1"):
         run_checks(spark, [Check("half", "SELECT 0.5D", 1)], tables)
     assert not report_checks(spark, [Check("none", "SELECT 1 WHERE false", None)], tables).first().passed
+
+
+def test_first_deliveries_are_written_once(spark, tmp_path):
+    """Nothing is stored yet that they could change, so only the merged table is written; repeats are put together all the same."""
+    day = dt.datetime(2021, 1, 1)
+    # Made-up reviews, each delivered twice.
+    made_up = [(f"r{i % 3}", "u", "b", 4.0, "2021-01-01", f"text {i}", 1, 0, 0, day + dt.timedelta(days=i)) for i in range(6)]
+    deliveries = spark.createDataFrame(made_up, "review_id string, user_id string, business_id string, stars double, date string, text string, useful int, funny int, cool int, landed_at timestamp_ntz")
+    assert merge_deliveries(spark, deliveries.limit(0), "none", str(tmp_path)).count() == 0
+    merged = merge_deliveries(spark, deliveries, "first", str(tmp_path))
+    assert {(r.review_id, r.text, r.deliveries) for r in merged.collect()} == {("r0", "text 3", 2), ("r1", "text 4", 2), ("r2", "text 5", 2)}
+    assert not list(tmp_path.rglob("current_reviews_changes"))
+    again = merge_deliveries(spark, deliveries.where("review_id = 'r0'"), "second", str(tmp_path))
+    assert {(r.review_id, r.deliveries) for r in again.collect()} == {("r0", 4), ("r1", 2), ("r2", 2)}
