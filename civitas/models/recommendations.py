@@ -100,13 +100,20 @@ def recommend(
     # Among the first k + visited places of a list, at least k are new to the user.
     needed = F.col("visited") + k
     # There are n_groups lists of list_size ids, so they fit every task.
-    short = members.join(F.broadcast(favourites), "taste").select("user_id", F.posexplode(F.slice("favourites", 1, F.least(needed, F.lit(list_size)).cast("int"))).alias("place", "business_id"))
+    listed = members.join(F.broadcast(favourites), "taste").withColumn("favourites", F.slice("favourites", 1, F.least(needed, F.lit(list_size)).cast("int")))
+    # Most users have been to fewer businesses than a list has: theirs are taken from the list within one row.
+    few = listed.where(needed <= list_size)
+    been = visits.select("user_id", "business_id").join(few.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(F.collect_list("business_id").alias("been"))
+    left = few.select("user_id", "favourites").join(been, "user_id").select("user_id", F.slice(F.array_except("favourites", "been"), 1, k).alias("left"))
+    best_of_list = left.select("user_id", F.posexplode("left").alias("place", "business_id")).select("user_id", (F.col("place") + 1).alias("rank"), "business_id")
+
+    short = listed.where(needed > list_size).select("user_id", F.posexplode("favourites").alias("place", "business_id"))
     frequent = members.where(needed > list_size).select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), needed)).alias("position"))
     further = spread_join(frequent, popular.select("position", "business_id"), "position", "user_id", "inner").select("user_id", (F.col("position") + list_size).alias("place"), "business_id")
     places = short.unionByName(further).groupBy("user_id", "business_id").agg(F.min("place").alias("place"))
     new = places.join(visits.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")
     best = top_k_per_group(new, ["user_id"], [F.asc("place")], k, spread_by="business_id", buckets=16)
-    return best.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id")
+    return best_of_list.unionByName(best.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id"))
 
 
 def run_business_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -60,6 +60,14 @@ def test_short_lists_go_on_with_all_businesses(spark, tmp_path):
     _check_lists(got, past, set(b[b.is_open == 1].business_id), 7)
 
 
+def test_lists_are_searched_within_rows(spark, tmp_path):
+    """Who has been to few businesses isn't given a row for each place of the list."""
+    root = data_dir("odd")
+    deliveries, records = tables.read_table(spark, root, tables.REVIEW_RECORDS), tables.read_table(spark, root, tables.BUSINESS_RECORDS)
+    plan = recommend(deliveries, records, str(tmp_path / "model"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_except(" in plan
+
+
 def test_no_reviews_give_no_lists(spark, tmp_path):
     root = data_dir("odd")
     deliveries, records = tables.read_table(spark, root, tables.REVIEW_RECORDS), tables.read_table(spark, root, tables.BUSINESS_RECORDS)
