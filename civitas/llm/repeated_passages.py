@@ -206,7 +206,7 @@ def _answer(table: pa.Table) -> pa.Table:
 def _contexts(parts: int):
     """Where the contexts of shared anchors stand and, once for each batch and context, its first document, its part and its bytes.
 
-    An anchor's contexts all go to one of ``parts``.
+    An anchor's contexts all go to one of ``parts``. Rows with bytes don't name their context: its name is their hash.
     """
     return lambda batches: chain.from_iterable(_contexts_of(batch, parts) for batch in batches)
 
@@ -239,13 +239,24 @@ def _contexts_of(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
             places = [pa.array(x) for x in (kinds[at], docs, start, content)]
             yield pa.RecordBatch.from_arrays([*places, *(pa.nulls(len(at), t) for t in (pa.int64(), pa.int32(), pa.binary()))], names)
             bytes_once = [pa.array(least), pa.array(part[once]), pa.array(texts[once], pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(once), pa.int64()), pa.nulls(len(once), pa.int64()), pa.nulls(len(once), pa.int32()), pa.array(content[once]), *bytes_once], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(once), pa.int64()), pa.nulls(len(once), pa.int64()), pa.nulls(len(once), pa.int32()), pa.nulls(len(once), pa.int64()), *bytes_once], names)
+
+
+def _content(contexts: pa.Array) -> np.ndarray:
+    """The names of contexts: hashes of their bytes."""
+    hashes = [span_hashes(group.data, group.bounds[:-1], group.bounds[1:], False) for group in text_groups(contexts)]
+    return np.concatenate([np.empty(0, np.uint64), *hashes]).view(np.int64)
+
+
+def _with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(_content(batch.column("context"))), batch.column("first"), batch.column("context")], ["content", "first", "context"])
 
 
 def _earlier(table: pa.Table) -> pa.Table:
     """The passages of each context of a part, as bits: all of them, and those that a document before its first one has."""
-    content, once, same = np.unique(table["content"].to_numpy(), return_index=True, return_inverse=True)
     contexts = table["context"].combine_chunks().cast(pa.large_binary())
+    content, once, same = np.unique(_content(contexts), return_index=True, return_inverse=True)
     lengths = pc.binary_length(contexts).to_numpy()[once]
     docs = np.full(len(once), np.iinfo(np.int64).max)
     np.minimum.at(docs, same, table["first"].to_numpy())
@@ -284,6 +295,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _earlier_by_passage(contexts: DataFrame) -> DataFrame:
     """What :func:`_earlier` finds, for any number of contexts with one anchor: no task needs all of them."""
     every = F.call_function("shiftleft", F.lit(1).cast("long"), F.octet_length("context") - (PASSAGE - 1)) - 1
+    contexts = contexts.select("first", "context").mapInArrow(_with_content, "content long, first long, context binary")
     contexts = contexts.groupBy("content").agg(F.min("first").alias("first"), F.first("context").alias("context"))
     passages = contexts.select("content", "first", "context").mapInArrow(_passages, "content long, first long, passage long, bit long")
     # The contexts of a passage's first document are the only ones to which it is new.
@@ -364,7 +376,7 @@ def _with_repeats(documents: DataFrame) -> DataFrame:
     shared = shared.join(firsts.withColumn("name", F.col("kind").bitwiseAND(F.lit((1 << 8 * NAME_BYTES) - 1))), "name").drop("name")
     found = _compressed(texts).join(shared, ["kind", "doc_id"]).mapInArrow(_contexts(parts), "kind long, doc_id long, start int, content long, first long, part int, context binary")
     found = staged(found, "contexts")
-    earlier = _earlier_passages(found.where("first is not null").select("content", "first", "part", "context"), parts)
+    earlier = _earlier_passages(found.where("first is not null").select("first", "part", "context"), parts)
     # A later document repeats all passages of a context; its first document only those that others had before.
     bits = F.when(F.col("doc_id") > F.col("first"), F.col("every")).otherwise(F.col("early"))
     repeated = found.where("kind is not null").select("kind", "doc_id", "start", "content").join(earlier, "content").select("kind", "start", bits.alias("bits")).where("bits != 0")

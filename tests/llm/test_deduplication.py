@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from civitas.llm import repeated_passages
 from civitas.llm.components import connected_components
@@ -109,3 +110,10 @@ def test_a_passage_of_many_documents_is_not_sorted_in_one_task(spark, monkeypatc
 def test_no_documents(spark):
     none = frame(spark, ["x"]).limit(0)
     assert near_duplicates(none).count() == 0 and remove_repeated_passages(none).count() == 0
+
+
+def test_contexts_are_named_by_their_bytes():
+    """Equal contexts are one, with the first of their documents, though only their bytes are handed over."""
+    text = bytes(range(60))
+    found = repeated_passages._earlier(pa.table({"first": [5, 3, 4], "part": pa.array([0, 0, 0], pa.int32()), "context": [text, text, text[5:]]}))
+    assert sorted(zip(*(found[name].to_pylist() for name in ("first", "every", "early")))) == [(3, 2**11 - 1, 0), (4, 2**6 - 1, 2**6 - 1)]
