@@ -112,6 +112,11 @@ class Vocabulary:
         """The number of bytes of each token."""
         return np.diff(self.token_starts)
 
+    def digest(self) -> bytes:
+        """Equal for equal vocabularies."""
+        arrays = (self.token_bytes, self.token_starts, self.byte_ids, self.pairs, self.ranks, self.joined)
+        return hashlib.sha256(b"".join([*(a.tobytes() for a in arrays), repr(sorted(self.special.items())).encode()])).digest()
+
     def join_ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of joining each two tokens, ``NONE`` if they don't join, and the joined token."""
         pairs = (left << 32) + right
@@ -224,6 +229,19 @@ class Encoder:
         return tokens, bounds
 
 
+#: The encoder that this process used last, by its vocabulary's digest.
+_KEPT: dict[bytes, Encoder] = {}
+
+
+def kept_encoder(vocabulary: Vocabulary) -> Encoder:
+    """An encoder that stays in this process, so that a task knows the words of the tasks before it."""
+    digest = vocabulary.digest()
+    if digest not in _KEPT:
+        _KEPT.clear()
+        _KEPT[digest] = Encoder(vocabulary)
+    return _KEPT[digest]
+
+
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, digests: bool = False) -> DataFrame:
     """Encode the whole ``text`` of every row of ``documents`` (``doc_id``, ``text``) and decode it again.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from civitas.llm.bpe import Encoder, Vocabulary, default_vocabulary
+from civitas.llm.bpe import Vocabulary, default_vocabulary, kept_encoder
 from civitas.llm.packing import pack, unpack
 from civitas.llm.texts import text_groups
 from civitas.session import fresh_dir
@@ -33,7 +33,7 @@ def write_token_ids(documents: DataFrame, vocabulary: Vocabulary, path: str, end
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = Encoder(vocabulary), 0
+        encoder, first = kept_encoder(vocabulary), 0
         for batch in batches:
             for group in text_groups(batch.column("text")):
                 ids, bounds = encoder.encode(group)

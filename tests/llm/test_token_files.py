@@ -1,5 +1,6 @@
 """Packed token ids: round trips, and files against the tokenizer's own library."""
 
+import copy
 import os
 import zlib
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from civitas.llm.bpe import VOCABULARY, default_vocabulary
+from civitas.llm.bpe import VOCABULARY, default_vocabulary, kept_encoder
 from civitas.llm.packing import BLOCK, pack, unpack
 from civitas.llm.token_files import read_token_ids, run_token_files, write_token_ids
 from civitas.session import fresh_dir
@@ -58,3 +59,13 @@ def test_query_over_the_documents(spark, data_root):
     for row in sorted(found, key=lambda r: r.doc_id):
         assert row.start == before
         before += row.n_tokens
+
+
+def test_words_are_remembered_for_later_tasks():
+    """Each task gets its own copy of the vocabulary, but not an encoder that has to learn all words again."""
+    vocabulary = default_vocabulary()
+    encoder = kept_encoder(vocabulary)
+    assert kept_encoder(copy.deepcopy(vocabulary)) is encoder
+    other = copy.deepcopy(vocabulary)
+    other.special["<made up>"] = 1
+    assert kept_encoder(other) is not encoder
