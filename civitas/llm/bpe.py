@@ -1,9 +1,10 @@
 """Byte-pair encoding of whole texts, and back, from a tokenizer's vocabulary and merges.
 
-A text is cut into words, and each word into parts: at first its bytes. Contiguous arrays hold
+Array operations over the bytes of a group of texts cut them into words, and each different word is looked
+up once. A word not seen before is cut into parts: at first its bytes. Contiguous arrays hold
 where parts begin and the rank of joining each part with the next. Scan for the least rank of a
 word, delete that boundary, look up the ranks beside it, and again until nothing joins. All new
-words of a group of texts go through these steps together; words seen before are looked up.
+words of a group of texts go through these steps together.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -27,14 +28,15 @@ from civitas.llm.texts import TextGroup, text_groups
 from civitas.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+#: Kinds of signs.
+SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Signs that count as white space.
-SPACE = r" \t\n\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: The first signs of Unicode, which take at most three bytes; a fourth makes the first byte ``FOUR_BYTES`` or more.
-FREQUENT = 0x10000
+SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: No sign from here on is a letter or a number.
 WRITING = 0x40000
-FOUR_BYTES = 0xF0
-#: Most words that a Python process remembers; then it starts afresh.
+#: After an apostrophe that begins a word, these end it.
+ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+#: Most words that a Python process remembers; then it forgets the rarer half.
 REMEMBERED = 400_000
 #: Longer words aren't remembered.
 SHORT = 64
@@ -48,19 +50,63 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 @cache
-def word_pattern(n_signs: int) -> re.Pattern:
-    """How the tokenizer cuts a text into words: contractions, letters, numbers, other signs, white space.
+def sign_kinds() -> np.ndarray:
+    """The kind of each sign below ``WRITING``, and then that of all others.
 
-    Letters and numbers are listed as ranges of signs, up to ``n_signs``: those that the tokenizer's own
-    library takes for such, as editions of Unicode differ. Below ``FREQUENT`` the pattern
-    looks signs up in a table; with more signs it is several times slower.
+    Letters and numbers are those that the tokenizer's own library takes for such, as editions of Unicode differ.
     """
-    signs = "".join(chr(i) for i in range(n_signs) if not 0xD800 <= i < 0xE000)
-    runs = (Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True).pre_tokenize_str(signs) for kind in "LN")
-    letters, numbers = ("".join(rf"\U{ord(run[0]):08x}-\U{ord(run[-1]):08x}" for run, _ in kind) for kind in runs)
-    return re.compile(
-        rf"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACE}{letters}{numbers}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-    )
+    kinds = np.full(WRITING + 1, OTHER, np.uint8)
+    signs = "".join(chr(i) for i in range(WRITING) if not 0xD800 <= i < 0xE000)
+    for kind, name in ((LETTER, "L"), (NUMBER, "N")):
+        for run, _ in Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True).pre_tokenize_str(signs):
+            kinds[ord(run[0]) : ord(run[-1]) + 1] = kind
+    kinds[SPACES] = SPACE
+    return kinds
+
+
+def _byte_kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of the sign that each byte of UTF-8 belongs to."""
+    kinds = sign_kinds()
+    found = kinds[:256][data]
+    leads = np.flatnonzero(data >= 0xC0)
+    for size in (2, 3, 4):
+        at = leads[data[leads] >> (7 - size) == (2 << size) - 2]
+        signs = (data[at] & (0x7F >> size)).astype(np.int32)
+        for i in range(1, size):
+            signs = (signs << 6) | (data[at + i] & 0x3F)
+        of_sign = kinds[np.minimum(signs, WRITING)]
+        for i in range(size):
+            found[at + i] = of_sign
+    return found
+
+
+def word_bounds(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where the words of ``data``, texts in UTF-8, begin, and where the last one ends; none crosses ``edges``.
+
+    A word is a run of letters, of numbers or of other signs, with the space before it, or a contraction's
+    ending, or white space. White space before a word leaves its last sign out, which is a word by itself unless it is
+    that word's space.
+    """
+    size, kind = len(data), _byte_kinds(data)
+    edge = np.zeros(size + 1, bool)
+    edge[edges] = edge[size] = True
+    begins = edge.copy()
+    begins[1:size] |= kind[1:] != kind[:-1]
+    after = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~edge[1:size]) + 1
+    last = after - 1
+    while (inside := (data[last] & 0xC0) == 0x80).any():
+        last = last - inside
+    begins[last] = True
+    begins[after[data[last] == ord(" ")]] = False
+    apostrophes = np.flatnonzero(begins[:size] & (data == ord("'")))
+    for ending in ENDINGS:
+        at = apostrophes
+        for i, letter in enumerate(ending, 1):
+            at = at[~edge[at + i]]
+            at = at[data[at + i] == letter]
+        begins[at + 1] = False
+        begins[at + 1 + len(ending)] = True
+    return np.flatnonzero(begins)
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -123,10 +169,10 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pairs, self.ranks[at], NONE), self.joined[at]
 
-    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all ``words`` in a row, and how many each word has; none is empty."""
-        lengths = np.array([len(w) for w in words])
-        parts = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        lengths = pc.binary_length(words).to_numpy()
+        parts = self.byte_ids[next(text_groups(words, NONE)).data]
         # The slot of each part in the result stays, whatever is deleted before it.
         slots, word = np.arange(len(parts)), np.repeat(np.arange(len(words)), lengths)
         result, alive = parts.copy(), np.ones(len(parts), bool)
@@ -174,59 +220,65 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.special = re.compile("(" + "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
-        self._forget()
+        self.special = [text.encode() for text in vocabulary.special]
+        self.find_special = re.compile(b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))).finditer
+        #: Remembered words, special tokens first; word i has tokens[starts[i]:starts[i + 1]] and was in uses[i] groups lately.
+        self.words = pa.array(self.special, pa.large_binary())
+        self.tokens = np.array(list(vocabulary.special.values()), np.int64)
+        self.starts = np.arange(len(self.special) + 1)
+        self.uses = np.zeros(len(self.special), np.int64)
+
+    def _word_bounds(self, group: TextGroup) -> np.ndarray:
+        """Where words begin, and where the last one ends; special tokens are words."""
+        data = group.data.tobytes()
+        data.decode()  # Raises an error if this isn't UTF-8.
+        if not any(s in data for s in self.special):
+            return word_bounds(group.data, group.bounds)
+        found = [m.span() for a, b in zip(group.bounds[:-1].tolist(), group.bounds[1:].tolist()) for m in self.find_special(data, a, b)]
+        special = np.array(found, np.int64).reshape(-1, 2)
+        bounds = word_bounds(group.data, np.concatenate([group.bounds, special.ravel()]))
+        # Only the first place in a special token begins a word.
+        within = np.searchsorted(special[:, 0], bounds) - 1
+        return bounds[bounds >= np.append(special[:, 1], 0)[within]]
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The number of each of these different words; learns those that are new."""
+        found = pc.index_in(words, value_set=self.words)
+        numbers = found.fill_null(-1).to_numpy().astype(np.int64)
+        if found.null_count:
+            new = words.filter(found.is_null())
+            tokens, lengths = self.vocabulary.encode_words(new)
+            numbers[numbers < 0] = np.arange(len(self.words), len(self.words) + len(new))
+            self.words = pa.concat_arrays([self.words, new])
+            self.tokens = np.concatenate([self.tokens, tokens])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        self.uses[numbers] += 1
+        return numbers
 
     def _forget(self) -> None:
-        #: The number of each word; word i has tokens[starts[i]:starts[i + 1]].
-        self.number: dict[str, int] = {}
-        self.tokens, self.starts = np.empty(0, np.int64), np.zeros(1, np.int64)
-
-    def _words(self, data: np.ndarray) -> list[str]:
-        text = data.tobytes().decode()
-        find = word_pattern(FREQUENT if data.max(initial=0) < FOUR_BYTES else WRITING).findall
-        if self.special is None or not any(s in text for s in self.vocabulary.special):
-            return find(text)
-        words = []
-        for piece in self.special.split(text):
-            words += [piece] if piece in self.vocabulary.special else find(piece)
-        return words
-
-    def _learn(self, words: list[str]) -> None:
-        special = [w for w in words if w in self.vocabulary.special]
-        plain = sorted((w for w in words if w not in self.vocabulary.special), key=len)
-        tokens, lengths = self.vocabulary.encode_words([w.encode() for w in plain]) if plain else (np.empty(0, np.int64), np.empty(0, np.int64))
-        tokens = np.concatenate([self.tokens, np.array([self.vocabulary.special[w] for w in special], np.int64), tokens])
-        self.number.update(zip(special + plain, range(len(self.number), len(self.number) + len(words))))
-        self.tokens, self.starts = tokens, np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.append(np.ones(len(special), np.int64), lengths))])
-
-    def _drop(self, words: list[str]) -> None:
-        """Forget the words learnt last."""
-        for word in words:
-            del self.number[word]
-        self.starts = self.starts[: len(self.number) + 1]
-        self.tokens = self.tokens[: self.starts[-1]]
+        """Forget long words, and when there are too many, the rarer ones."""
+        keep = pc.binary_length(self.words).to_numpy() <= SHORT
+        if len(keep) > REMEMBERED:
+            keep[np.argpartition(self.uses, -REMEMBERED // 2)[: -REMEMBERED // 2]] = False
+            self.uses //= 2
+        keep[: len(self.special)] = True
+        if not keep.all():
+            lengths = np.diff(self.starts)[keep]
+            self.tokens = gather(self.tokens, self.starts[:-1][keep], lengths)
+            self.starts = np.concatenate([[0], np.cumsum(lengths)])
+            self.words, self.uses = self.words.filter(pa.array(keep)), self.uses[keep]
 
     def encode(self, group: TextGroup) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts in a row, and where each text's begin; one entry more than texts."""
-        if len(self.number) > REMEMBERED:
-            self._forget()
-        texts = [self._words(group.data[a:b]) for a, b in zip(group.bounds[:-1], group.bounds[1:])]
-        words = list(chain.from_iterable(texts))
-        numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(numbers < 0)
-        new = {words[i] for i in unknown}
-        if new:
-            self._learn(list(new))
-            numbers[unknown] = [self.number[words[i]] for i in unknown]
+        places = self._word_bounds(group)
+        words = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(group.data)]).dictionary_encode()
+        numbers = self._look_up(words.dictionary)[words.indices.to_numpy()]
         starts = self.starts[numbers]
         lengths = self.starts[numbers + 1] - starts
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        bounds = ends[np.concatenate([[0], np.cumsum([len(t) for t in texts])])]
         tokens = gather(self.tokens, starts, lengths)
-        # The longest words come last, so that they can go again.
-        self._drop([w for w in new if len(w) > SHORT and w not in self.vocabulary.special])
-        return tokens, bounds
+        self._forget()
+        return tokens, np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(places, group.bounds)]
 
 
 #: The encoder that this process used last, by its vocabulary's digest.

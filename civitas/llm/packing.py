@@ -19,10 +19,27 @@ BLOCK = 128
 FITTING = 0.98
 
 
-def _bits(differences: np.ndarray, width: int) -> np.ndarray:
+def _shared_bits(width: int) -> list[tuple[int, int, int]]:
+    """Which of eight values and of the ``width`` bytes that they fill share bits, and how far the byte begins above the value's lowest bit."""
+    return [(i, j, 8 * j - i * width) for i in range(8) for j in range(i * width // 8, -(-(i + 1) * width // 8))]
+
+
+def _to_bits(differences: np.ndarray, width: int) -> np.ndarray:
     """The lowest ``width`` bits of each difference, a row of bytes for each block."""
-    bits = (differences[:, :, None] >> np.arange(width, dtype=np.uint32)) & np.uint32(1)
-    return np.packbits(bits.astype(np.uint8).reshape(len(differences), BLOCK * width), axis=1, bitorder="little")
+    values = np.ascontiguousarray((differences & np.uint32((1 << width) - 1)).reshape(-1, 8).T)
+    packed = np.zeros((width, values.shape[1]), np.uint8)
+    for i, j, above in _shared_bits(width):
+        packed[j] |= (values[i] >> above if above >= 0 else values[i] << -above).astype(np.uint8)
+    return packed.T.reshape(len(differences), BLOCK * width // 8)
+
+
+def _from_bits(rows: np.ndarray, width: int) -> np.ndarray:
+    """The values whose lowest ``width`` bits are in ``rows``, a row for each block."""
+    packed = np.ascontiguousarray(rows.reshape(len(rows) * BLOCK // 8, width).T).astype(np.uint32)
+    values = np.zeros((8, packed.shape[1]), np.uint32)
+    for i, j, above in _shared_bits(width):
+        values[i] |= packed[j] << above if above >= 0 else packed[j] >> -above
+    return (values.T & np.uint32((1 << width) - 1)).reshape(len(rows), BLOCK)
 
 
 def pack(values: np.ndarray, fitting: float = FITTING) -> bytes:
@@ -41,7 +58,7 @@ def pack(values: np.ndarray, fitting: float = FITTING) -> bytes:
     packed = np.empty(int(sizes.sum()), np.uint8)
     for width in np.unique(widths):
         at = np.flatnonzero(widths == width)
-        packed[starts[at][:, None] + np.arange(int(width) * (BLOCK // 8))] = _bits(differences[at], int(width))
+        packed[starts[at][:, None] + np.arange(int(width) * (BLOCK // 8))] = _to_bits(differences[at], int(width))
     header = np.array([len(values), len(places)])
     parts = (header, least, starts, places, differences.ravel()[places])
     return b"".join([*(x.astype("<u4").tobytes() for x in parts), widths.tobytes(), packed.tobytes()])
@@ -61,10 +78,7 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
     for width in np.unique(widths[begin:end]):
         at = np.flatnonzero(widths[begin:end] == width)
         rows = packed[starts[begin + at].astype(np.int64)[:, None] + np.arange(int(width) * (BLOCK // 8))]
-        bits = np.unpackbits(rows, axis=1, bitorder="little").reshape(len(at), BLOCK, int(width))
-        # Bits are put together a byte at a time.
-        whole = np.packbits(bits, axis=2, bitorder="little").astype(np.uint32)
-        values[at] = (whole << (8 * np.arange(whole.shape[2], dtype=np.uint32))).sum(2, dtype=np.uint32)
+        values[at] = _from_bits(rows, int(width))
     values = values.ravel()
     within = slice(*np.searchsorted(places, [begin * BLOCK, end * BLOCK]))
     values[places[within].astype(np.int64) - begin * BLOCK] = wide[within]

@@ -2,14 +2,18 @@
 
 import copy
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from civitas.llm.bpe import VOCABULARY, default_vocabulary, kept_encoder
+from civitas.llm import bpe
+from civitas.llm.bpe import VOCABULARY, Encoder, default_vocabulary, kept_encoder
 from civitas.llm.packing import BLOCK, pack, unpack
+from civitas.llm.texts import text_groups
 from civitas.llm.token_files import read_token_ids, run_token_files, write_token_ids
 from civitas.session import fresh_dir
 
@@ -69,3 +73,31 @@ def test_words_are_remembered_for_later_tasks():
     other = copy.deepcopy(vocabulary)
     other.special["<made up>"] = 1
     assert kept_encoder(other) is not encoder
+
+
+def test_common_words_are_encoded_once(monkeypatch):
+    """When more words come than an encoder remembers, it forgets the rare ones."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 200)
+    vocabulary, encoded = default_vocabulary(), []
+    encode_words = vocabulary.encode_words
+    monkeypatch.setattr(vocabulary, "encode_words", lambda words: encoded.append(len(words)) or encode_words(words))
+    encoder = Encoder(vocabulary)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for i in range(20):
+        common, rare = (" ".join(f"{kind}{n}" for n in numbers).translate(letters) for kind, numbers in (("c", range(50)), ("r", range(1000 + 50 * i, 1050 + 50 * i))))
+        encoder.encode(next(text_groups(pa.array([f" {common} {rare}"]))))
+    assert sum(encoded) == 50 + 20 * 50
+
+
+def test_words_are_cut_as_the_tokenizer_cuts_them():
+    """Texts made up of pieces that meet at borders of words, signs and special tokens."""
+    pieces = [
+        "'s", "'re", "'ll", "'d", "'", " ", "  ", "\n", "\u3000", "\xa0", "\x1c", "a", "ve", "7", "é", "日本", "🎉", "!", "\u0301", "½", "\U00020000", "<|endoftext|>", "<|endo", "ftext|>",
+    ]
+    choice = random.Random(3)
+    texts = ["".join(choice.choices(pieces, k=choice.randrange(12))) for _ in range(3000)]
+    tokenizer, encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), Encoder(default_vocabulary())
+    for group in text_groups(pa.array(texts), 5000):
+        ids, bounds = encoder.encode(group)
+        for i, text in enumerate(texts[group.first : group.first + len(group)]):
+            assert ids[bounds[i] : bounds[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
