friends_reviewed_first: shuffle reviews by visit once and repeat only busy users' friends

Symptom: The query wrote 488 MB of shuffle data and read 588 MB for an input of 0.09 GB.
Evidence: On a ten times larger copy of the tables, the plan's exchanges held 427 MB. 74 MB were friends lists, each repeated 16 times so that no user's reviews land in one task. 159 MB were the same reviews, grouped again for the user's side, the friends' side and the join of both.
Fix: One shuffle by user, business and day now serves all three. spread_join takes an optional short list of hot keys, and repeats the other side's rows only for these. Here they are the users behind over a thousandth of all friends to look up, so there are never more than a thousand.
Effect: at 1 GB of input CPU 681 -> 562 s, shuffle 6.69 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.33 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 321 -> 436 MB; at 6 GB of input CPU 2939 -> 2003 s, shuffle 41.89 -> 21.28 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.97 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 336 -> 627 MB; with hot keys, at 1 GB of input CPU 748 -> 488 s, shuffle 5.96 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.32 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left", parts: int = 16) -> DataFrame:
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left", parts: int = 16, hot: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``key``, with each key's rows spread over ``parts`` tasks.
 
     ``rows`` are divided by a hash of ``spread_by``, and each row of ``lookup``, which should be
     the narrower and smaller side, is repeated for every part. The result is that of the plain join.
     Spark judges the size of ``lookup`` before it is repeated, so it is told not to broadcast it.
+
+    Where ``lookup`` is wide, name the keys with many rows in ``hot``: then only these are spread and
+    repeated. ``hot`` is broadcast, so keep it short; each key may be in it once.
     """
-    left = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    right = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge")
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    repeats = F.sequence(F.lit(0), F.lit(parts - 1))
+    if hot is not None:
+        marks = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
+        rows, lookup = rows.join(marks, key, "left"), lookup.join(marks, key, "left")
+        part, repeats = F.when(F.col("_hot"), part).otherwise(0), F.when(F.col("_hot"), repeats).otherwise(F.array(F.lit(0)))
+    left = rows.withColumn("_part", part).drop("_hot")
+    right = lookup.withColumn("_part", F.explode(repeats)).drop("_hot").hint("merge")
     return left.join(right, [key, "_part"], how).drop("_part")

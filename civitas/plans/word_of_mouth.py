@@ -47,24 +47,33 @@ def friends_reviewed_first(reviewer_records: DataFrame, deliveries: DataFrame) -
     summed before they reach the user, so a much-listed friend with very many reviews doesn't multiply them. Reviews
     without a readable date are ignored.
     """
-    reviews = current_reviews(deliveries, "user_id", "business_id", "stars", "date").withColumn("day", F.unix_date(calendar_date("date"))).where("day IS NOT NULL")
-    days = reviews.groupBy("user_id", "business_id", "day", "stars").agg(F.count(F.lit(1)).alias("n"))
+    reviews = current_reviews(deliveries, "user_id", "business_id", "stars", "date").withColumn("day", F.unix_date(calendar_date("date"))).where("day IS NOT NULL AND user_id IS NOT NULL")
+    listed = reviewer_records.groupBy("user_id").agg(F.max(F.size("friends")).alias("listed"))
+    totals = reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews")).join(listed, "user_id")
+
+    # One shuffle by visit serves the user's side, the friends' side and the join of both.
+    visit = ["user_id", "business_id", "day"]
+    days = reviews.where("business_id IS NOT NULL").select(*visit, "stars").repartition(*visit).groupBy(*visit, "stars").agg(F.count(F.lit(1)).alias("n"))
+
+    # Users behind over a thousandth of all friends to look up, so fewer than a thousand users.
+    asking = totals.select("user_id", (F.col("reviews") * F.col("listed")).alias("asks")).where("asks > 0")
+    busy = asking.crossJoin(asking.agg(F.sum("asks").alias("all_asks"))).where("asks * 1000 > all_asks")
     users = reviewer_records.select("user_id", "friends").dropDuplicates(["user_id"])
     friends = F.filter(F.array_distinct("friends"), lambda f: f.isNotNull() & (f != F.col("user_id")))
-
-    visits = days.where("business_id IS NOT NULL").select("user_id", "business_id", "day").distinct()
-    asked = spread_join(visits, users.select("user_id", friends.alias("friends")), "user_id", "business_id", "inner").select("user_id", "business_id", "day", F.explode("friends").alias("friend"))
-    theirs = days.groupBy(F.col("user_id").alias("friend"), "business_id", "day").agg(F.sum("n").alias("friend_n"), F.sum(F.col("n") * F.col("stars")).alias("friend_stars"))
+    # A visit with two different ratings asks twice, which leaves the friends' mean as it is.
+    asked = spread_join(days.select(*visit), users.select("user_id", friends.alias("friends")), "user_id", "business_id", "inner", hot=busy).select(*visit, F.explode("friends").alias("friend"))
+    theirs = days.select(F.col("user_id").alias("friend"), "business_id", "day", F.col("n").alias("friend_n"), (F.col("n") * F.col("stars")).alias("friend_stars"))
 
     # A friend's reviews of one business and the visits of those who list the friend, in the order of days.
     before = Window.partitionBy("friend", "business_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     rows = asked.unionByName(theirs, allowMissingColumns=True).withColumns({"seen": F.sum("friend_n").over(before), "seen_stars": F.sum("friend_stars").over(before)})
-    earlier = rows.where("user_id IS NOT NULL AND seen IS NOT NULL").groupBy("user_id", "business_id", "day").agg(F.sum("seen").alias("seen"), F.sum("seen_stars").alias("seen_stars"))
-    own = days.join(earlier, ["user_id", "business_id", "day"], "left")
+    earlier = rows.where("user_id IS NOT NULL AND seen IS NOT NULL").groupBy(*visit).agg(F.sum("seen").alias("seen"), F.sum("seen_stars").alias("seen_stars"))
+    # An inner join would add filters to its side of ``days``, which then couldn't share the shuffle.
+    own = days.join(earlier, visit, "left")
     gap = F.abs(F.col("stars") - F.col("seen_stars") / F.col("seen"))
     after = F.sum(F.when(F.col("seen").isNotNull(), F.col("n")))
-    per_user = own.groupBy("user_id").agg(F.sum("n").alias("reviews"), F.coalesce(after, F.lit(0)).alias("after_friend"), (F.sum(gap * F.col("n")) / after).alias("mean_gap"))
-    return per_user.join(users.select("user_id"), "user_id", "left_semi")
+    gaps = own.groupBy("user_id").agg(after.alias("after_friend"), (F.sum(gap * F.col("n")) / after).alias("mean_gap"))
+    return totals.join(gaps, "user_id", "left").select("user_id", "reviews", F.coalesce("after_friend", F.lit(0)).alias("after_friend"), "mean_gap")
 
 
 def run_praise_and_complaints(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
