compare_table_versions: join the versions by key instead of shuffling both again

Symptom: The query wrote and read 721 MB of shuffle data for an input of 0.08 GB.
Evidence: Both versions come grouped by review, each from a shuffle of 187 MB. The comparison then put them into one table and shuffled all their rows by the same key once more, another 348 MB.
Fix: compare_versions groups each version by its keys, which also finds repeated keys, and joins the two. Spark sees that grouped versions already lie by key and leaves out the second shuffle.
Effect: at 1 GB of input CPU 465 -> 272 s, shuffle 7.30 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 1401 -> 1102 s, shuffle 43.65 -> 22.66 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 9.70 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 388 -> 321 s, shuffle 7.16 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -12,7 +12,7 @@ def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
 
     Both versions need the same columns, in any order; values compare exactly, and two nulls are equal. Keys with
     equal rows give no row. The job fails where a key is null or repeated in a version. Map columns can't be compared.
-    Both versions pass through one shuffle on the keys.
+    Each version is shuffled on the keys once, or not at all if it was grouped by them before.
     """
     if set(old.columns) != set(new.columns):
         raise ValueError(f"the versions differ in their columns: {sorted(set(old.columns) ^ set(new.columns))}")
@@ -21,26 +21,28 @@ def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
         raise ValueError(f"no such key columns: {missing}")
     values = sorted(c for c in old.columns if c not in keys)
     # Fixed inner names, so that columns of any name can be compared.
-    row = F.struct(F.lit(True).alias("present"), *[F.col(f"`{c}`").alias(f"v{i}") for i, c in enumerate(values)])
-    side = lambda version, is_new: version.select(F.struct(*[F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(keys)]).alias("key"), row.alias("row"), F.lit(is_new).alias("is_new"))
-    both = side(old, False).unionByName(side(new, True)).groupBy("key").agg(
-        F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"),
-        F.first(F.when(~F.col("is_new"), F.col("row")), ignorenulls=True).alias("old"),
-        F.first(F.when(F.col("is_new"), F.col("row")), ignorenulls=True).alias("new"),
-    )
+    key = [f"k{i}" for i in range(len(keys))]
+
+    def side(version: DataFrame, name: str) -> DataFrame:
+        row = F.struct(F.lit(True).alias("present"), *[F.col(f"`{c}`").alias(f"v{i}") for i, c in enumerate(values)])
+        rows = version.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(keys, key)], row.alias("row"))
+        # One row for each key, so that a key with many rows in both versions isn't multiplied before the job fails.
+        return rows.groupBy(*key).agg(F.count(F.lit(1)).alias(f"n_{name}"), F.first("row").alias(name))
+
+    both = side(old, "old").join(side(new, "new"), key, "full")
     no_names = F.array().cast("array<string>")
     differing = [F.when(~F.col(f"old.v{i}").eqNullSafe(F.col(f"new.v{i}")), F.lit(c)) for i, c in enumerate(values)]
     names = F.array_compact(F.array(*differing)) if differing else no_names
     has_null = F.lit(False)
-    for i in range(len(keys)):
-        has_null = has_null | F.col(f"key.k{i}").isNull()
+    for k in key:
+        has_null = has_null | F.col(k).isNull()
     change = (
         F.when(has_null, F.raise_error(F.lit("a key is null")).cast("string"))
-        .when(F.greatest("n_old", "n_new") > 1, F.raise_error(F.concat(F.lit("repeated key: "), F.to_json("key"))).cast("string"))
-        .when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").when(F.size("names") > 0, "changed")
+        .when(F.greatest("n_old", "n_new") > 1, F.raise_error(F.concat(F.lit("repeated key: "), F.to_json(F.struct(*key)))).cast("string"))
+        .when(F.col("n_old").isNull(), "added").when(F.col("n_new").isNull(), "removed").when(F.size("names") > 0, "changed")
     )
     compared = both.withColumn("names", names).withColumn("change", change).where(F.col("change").isNotNull())
     return compared.select(
-        *[F.col(f"key.k{i}").alias(k) for i, k in enumerate(keys)], "change",
+        *[F.col(k).alias(c) for c, k in zip(keys, key)], "change",
         F.when(F.col("change") == "changed", F.col("names")).otherwise(no_names).alias("changed_columns"),
     )

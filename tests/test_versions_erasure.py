@@ -41,6 +41,32 @@ def test_null_and_repeated_keys_fail(spark, keys, extra):
         compare_versions(old, new, keys).collect()
 
 
+def test_versions_grouped_by_key_are_not_shuffled_again(spark):
+    old, new = _versions(spark)
+    grouped = [v.groupBy("a", "b").agg(F.max("text").alias("text"), F.max("row").alias("row")) for v in (old, new)]
+    found = compare_versions(*grouped, ["a", "b"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(map(str, found.collect())) == sorted(map(str, compare_versions(old, new, ["a", "b"]).collect()))
+
+
+@pytest.mark.parametrize("key", [None, "x"])
+def test_a_key_repeated_in_both_versions_fails_without_being_multiplied(spark, key):
+    # Made-up rows that all have one key: joined as they are, they'd make 10 billion rows.
+    rows = spark.range(100_000).select(F.lit(key).cast("string").alias("a"), "id")
+    with pytest.raises(Exception, match="key"):
+        compare_versions(rows, rows, ["a"]).collect()
+
+
+def test_odd_column_names_and_values_can_be_compared(spark):
+    schema = "`k0` double, `n_old` string, `a.b` double, `new` array<string>"
+    old = spark.createDataFrame([(0.0, "", float("nan"), ["x", None]), (float("nan"), None, 1.0, []), (1.0, "x", 0.0, None)], schema)
+    new = spark.createDataFrame([(-0.0, None, float("nan"), ["x", None]), (float("nan"), None, 1.0, None), (1.0, "x", -0.0, None)], schema)
+    found = {str(abs(r["k0"])): (r.change, r.changed_columns) for r in compare_versions(old, new, ["k0"]).collect()}
+    assert found == {"0.0": ("changed", ["n_old"]), "nan": ("changed", ["new"])}
+    only_keys = compare_versions(old.select("k0"), new.select("k0").where("k0 = 1"), ["k0"])
+    assert sorted((str(abs(r["k0"])), r.change, r.changed_columns) for r in only_keys.collect()) == [("0.0", "removed", []), ("nan", "removed", [])]
+
+
 def test_versions_with_other_columns_are_refused(spark):
     old, new = _versions(spark)
     with pytest.raises(ValueError, match="text"):
