@@ -7,6 +7,7 @@ change becomes visible when the run is published, together with all else that it
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -64,8 +65,9 @@ class KeyedTable:
             touched = {r.bucket for r in changes.select(bucket.alias("bucket")).distinct().collect()}
             stored = {b: run for b, run in runs.items() if b in touched}
         combine(self._read(stored), changes).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(path)
-        written = self.warehouse.spark.read.schema("bucket int").parquet(path)
-        runs |= {r.bucket: run_id for r in written.distinct().collect()}
+        # Names of folders tell which buckets were written, so no rows are read for it.
+        written = self.warehouse.spark.read.schema("bucket int").parquet(path).inputFiles()
+        runs |= {int(re.search(r"/bucket=(\d+)/[^/]+$", file)[1]): run_id for file in written}
         self.warehouse.stage(run_id, f"{self.name}_buckets", self.warehouse.spark.createDataFrame(list(runs.items()), "bucket int, run_id string").coalesce(1))
         return self._read(runs)
 
@@ -77,9 +79,10 @@ def merge_batch(table: KeyedTable, batch: str, changes: DataFrame, combine: Comb
     """
     wh = table.warehouse
     done = [r.batch for r in wh.table(BATCHES).collect()] if wh.current_run() else []
-    if batch not in done:
-        _, run_id = begin_run(wh.spark, wh.root)
-        table.merge(run_id, changes, combine)
-        wh.stage(run_id, BATCHES, wh.spark.createDataFrame([(b,) for b in [*done, batch]], "batch string").coalesce(1))
-        wh.commit(run_id)
-    return table.read()
+    if batch in done:
+        return table.read()
+    _, run_id = begin_run(wh.spark, wh.root)
+    merged = table.merge(run_id, changes, combine)
+    wh.stage(run_id, BATCHES, wh.spark.createDataFrame([(b,) for b in [*done, batch]], "batch string").coalesce(1))
+    wh.commit(run_id)
+    return merged

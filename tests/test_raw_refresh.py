@@ -149,3 +149,19 @@ def test_first_deliveries_are_written_once(spark, tmp_path):
     assert not list(tmp_path.rglob("current_reviews_changes"))
     again = merge_deliveries(spark, deliveries.where("review_id = 'r0'"), "second", str(tmp_path))
     assert {(r.review_id, r.deliveries) for r in again.collect()} == {("r0", 4), ("r1", 2), ("r2", 2)}
+
+
+def test_merged_rows_are_not_read_to_find_their_buckets(spark, tmp_path, monkeypatch):
+    """Only the batches that come after the first are read for it; the table isn't."""
+    read = []
+    distinct = type(spark.range(1)).distinct
+    monkeypatch.setattr(type(spark.range(1)), "distinct", lambda df: read.append(df.inputFiles()) or distinct(df))
+    # Made-up reviews.
+    columns = "review_id string, user_id string, business_id string, stars double, date string, text string, useful int, funny int, cool int, landed_at timestamp_ntz"
+    made_up = [(f"r{i}", "u", "b", 4.0, "2021-01-01", f"text {i}", 1, 0, 0, dt.datetime(2021, 1, 1)) for i in range(40)]
+    deliveries = spark.createDataFrame([*made_up, (None, *made_up[0][1:])], columns)
+    merge_deliveries(spark, deliveries, "first", str(tmp_path / "bucket=99"))
+    merged = merge_deliveries(spark, deliveries.where("review_id = 'r1'"), "second", str(tmp_path / "bucket=99"))
+    assert {r.review_id: r.deliveries for r in merged.collect()} == {None: 1, **{f"r{i}": 1 + (i == 1) for i in range(40)}}
+    assert merge_deliveries(spark, deliveries, "second", str(tmp_path / "bucket=99")).count() == 41
+    assert read and all("/current_reviews_changes/" in file for files in read for file in files)
